@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorlens.plans import builds
+from donorlens.operators.latest import current_lines
+from donorlens.plans import builds, giving
 from donorlens.sources.tables import Tables
 
 
@@ -65,3 +66,89 @@ def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
     return builds.contribution_extract(
         builds.contributions(t.filings, ec), donors_df, builds.donor_careers(donors_df, t.rules),
         ec, build_voterfiles(spark, root), t.zip_county)
+
+
+# ------------------------------------------------------------ current lines
+def upsert_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of the filings (latest filing per contribution_id)."""
+    return current_lines(Tables(spark, root).filings)
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return current_lines(Tables(spark, root).filings)
+
+
+def _current_contributions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    cur = current_lines(t.filings)
+    return builds.contributions(cur, builds.elections_candidates(cur, builds.elections(t.calendar)))
+
+
+# ------------------------------------------------------------------ giving
+def donor_category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return giving.donor_category_breakdown(Tables(spark, root).filings)
+
+
+def donor_latest_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return giving.donor_latest_attributes(Tables(spark, root).filings)
+
+
+def donor_cycle_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return giving.donor_cycle_pivot(Tables(spark, root).filings)
+
+
+def donor_cycle_history_long(spark: SparkSession, root: str) -> DataFrame:
+    return giving.donor_cycle_history_long(_current(spark, root))
+
+
+def giving_by_cycle_party(spark: SparkSession, root: str) -> DataFrame:
+    return giving.giving_by_cycle_party(_current(spark, root))
+
+
+def giving_by_county_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return giving.giving_by_county_cycle(_current(spark, root), Tables(spark, root).zip_county)
+
+
+def top_donors_per_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return giving.top_donors_per_cycle(_current(spark, root))
+
+
+def top_committees(spark: SparkSession, root: str) -> DataFrame:
+    return giving.top_committees(_current(spark, root))
+
+
+def candidate_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return giving.candidate_receipts(_current_contributions(spark, root))
+
+
+def election_fundraising_summary(spark: SparkSession, root: str) -> DataFrame:
+    return giving.election_fundraising_summary(_current_contributions(spark, root),
+                                               Tables(spark, root).calendar)
+
+
+def refunds_by_committee(spark: SparkSession, root: str) -> DataFrame:
+    return giving.refunds_by_committee(_current(spark, root))
+
+
+def small_dollar_share(spark: SparkSession, root: str) -> DataFrame:
+    return giving.small_dollar_share(_current(spark, root))
+
+
+def cross_party_donors(spark: SparkSession, root: str) -> DataFrame:
+    return giving.cross_party_donors(_current(spark, root))
+
+
+def new_donors_per_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return giving.new_donors_per_cycle(_current(spark, root))
+
+
+def donor_retention_by_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return giving.donor_retention_by_cycle(_current(spark, root))
+
+
+def donor_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return giving.donor_concentration(_current(spark, root))
+
+
+def committee_rolling_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return giving.committee_rolling_receipts(_current(spark, root))
