@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
-from donorlens.plans import builds, giving
+from donorlens.plans import builds, giving, linkage
 from donorlens.sources.tables import Tables
 
 
@@ -152,3 +152,68 @@ def donor_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def committee_rolling_receipts(spark: SparkSession, root: str) -> DataFrame:
     return giving.committee_rolling_receipts(_current(spark, root))
+
+
+# ----------------------------------------------------------------- linkage
+def donor_match_keys(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.donor_match_keys(Tables(spark, root).filings)
+
+
+def voter_match_keys(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.voter_match_keys(Tables(spark, root).voters)
+
+
+def match_rate_by_recipe(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return linkage.match_rate_by_recipe(t.filings, t.voters)
+
+
+def qa_matched_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return linkage.qa_matched_keys(t.filings, t.voters)
+
+
+def qa_voter_keys(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.qa_voter_keys(Tables(spark, root).voters)
+
+
+def qa_donor_keys(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.qa_donor_keys(Tables(spark, root).filings)
+
+
+def match_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return linkage.match_rate_by_county(t.filings, t.voters, t.zip_county)
+
+
+def shared_voter_keys(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.shared_voter_keys(Tables(spark, root).voters)
+
+
+def unmatched_donors(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.unmatched_donors(_current(spark, root), Tables(spark, root).voters)
+
+
+def donor_key_fragmentation(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.donor_key_fragmentation(_current(spark, root))
+
+
+def giving_by_voter_party(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.giving_by_voter_party(_current(spark, root), build_voterfiles(spark, root))
+
+
+def giving_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.giving_by_age_band(_current(spark, root), build_voterfiles(spark, root))
+
+
+def household_giving(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.household_giving(_current(spark, root), Tables(spark, root).voters)
+
+
+def donor_turnout_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return linkage.donor_turnout_comparison(t.filings, t.voters)
+
+
+def zip_giving_per_voter(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.zip_giving_per_voter(_current(spark, root), Tables(spark, root).voters)
