@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
-from donorlens.plans import builds, giving, linkage
+from donorlens.plans import approx, builds, giving, linkage, occupations, quality, voters
 from donorlens.sources.tables import Tables
 
 
@@ -217,3 +217,87 @@ def donor_turnout_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def zip_giving_per_voter(spark: SparkSession, root: str) -> DataFrame:
     return linkage.zip_giving_per_voter(_current(spark, root), Tables(spark, root).voters)
+
+
+# ------------------------------------------------------------- occupations
+def classify_occupations_first_match(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return occupations.classify_occupations_first_match(t.filings, t.rules)
+
+
+def classify_occupations_all_matches(spark: SparkSession, root: str) -> DataFrame:
+    return occupations.classify_occupations_all_matches(_current(spark, root), Tables(spark, root).rules)
+
+
+def career_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return occupations.career_rule_coverage(_current(spark, root), Tables(spark, root).rules)
+
+
+def unclassified_occupations(spark: SparkSession, root: str) -> DataFrame:
+    return occupations.unclassified_occupations(_current(spark, root), Tables(spark, root).rules)
+
+
+def giving_by_profession(spark: SparkSession, root: str) -> DataFrame:
+    return occupations.giving_by_profession(_current(spark, root), Tables(spark, root).rules)
+
+
+def approx_top_occupations(spark: SparkSession, root: str) -> DataFrame:
+    return occupations.approx_top_occupations(_current(spark, root))
+
+
+# ----------------------------------------------------------------- quality
+def validate_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_contribution_filings(Tables(spark, root).filings)
+
+
+def voter_data_issues(spark: SparkSession, root: str) -> DataFrame:
+    return quality.voter_data_issues(Tables(spark, root).voters)
+
+
+def duplicate_filings_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_filings_report(Tables(spark, root).filings)
+
+
+def late_filings_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_filings_report(_current(spark, root))
+
+
+def zip_county_ambiguity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.zip_county_ambiguity(t.zip_county, t.filings)
+
+
+def overlapping_running_years(spark: SparkSession, root: str) -> DataFrame:
+    return quality.overlapping_running_years(build_elections(spark, root))
+
+
+def candidates_without_election(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.candidates_without_election(t.filings, builds.elections(t.calendar))
+
+
+def contributions_without_candidate(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.contributions_without_candidate(t.filings, builds.elections(t.calendar))
+
+
+def candidate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.candidate_key_collisions(Tables(spark, root).filings)
+
+
+# ------------------------------------------------------------------ voters
+def vote_history_long(spark: SparkSession, root: str) -> DataFrame:
+    return voters.vote_history_long(Tables(spark, root).voters)
+
+
+def voter_turnout_by_election(spark: SparkSession, root: str) -> DataFrame:
+    return voters.voter_turnout_by_election(Tables(spark, root).voters)
+
+
+# ------------------------------------------------------------------ approx
+def approx_distinct_donors_per_committee(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_donors_per_committee(_current(spark, root))
+
+
+def approx_gift_quantiles_by_office(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_gift_quantiles_by_office(_current(spark, root))

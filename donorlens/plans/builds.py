@@ -138,22 +138,26 @@ from ({ELECTIONS_CANDIDATES_SQL}) ec
 
 # ------------------------------------------------------------ contributions
 def contributions(filings: DataFrame, elections_candidates_df: DataFrame,
-                  recipe: str = "standard", normalize_district: bool = True) -> DataFrame:
+                  recipe: str = "standard", normalize_district: bool = True,
+                  carry: list[str] | None = None) -> DataFrame:
     """Every filed line with its donor key, candidate and election.  A line fitting
-    two elections appears twice; a line fitting none keeps NULL ids."""
+    two elections appears twice; a line fitting none keeps NULL ids.  ``carry``
+    names line columns to keep after the standard seven."""
+    carry = list(carry or [])
     district = normalized_district() if normalize_district else F.col("office_district")
     lines = filings.select(
         "contribution_id", donor_key(recipe).alias("donor_id"), "contribution_amount",
         "contribution_date", report_year_text().alias("contribution_year"),
         *[F.col(c).alias(f"_l_{c}") for c in CANDIDACY_COLUMNS[:-1]],
-        district.alias("_l_office_district"))
+        district.alias("_l_office_district"),
+        *[F.col(c).alias(f"_carry_{c}") for c in carry])
     ec = elections_candidates_df.select("candidate_id", "election_id", "donation_year",
                                         *CANDIDACY_COLUMNS)
     cond = [lines[f"_l_{c}"] == ec[c] for c in CANDIDACY_COLUMNS]
     cond.append(lines["contribution_year"] == ec["donation_year"])
     return lines.join(ec, cond, "left").select(
         "contribution_id", "donor_id", "candidate_id", "election_id", "contribution_amount",
-        "contribution_date", "contribution_year")
+        "contribution_date", "contribution_year", *[F.col(f"_carry_{c}").alias(c) for c in carry])
 
 
 CONTRIBUTIONS_SQL = f"""
