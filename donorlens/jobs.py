@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
-from donorlens.plans import approx, builds, giving, linkage, occupations, quality, voters
+from donorlens.plans import approx, builds, giving, linkage, occupations, quality, refresh, voters
+from donorlens.session import run_folder
+from donorlens.sources import ingest
+from donorlens.sources.storage import TableStore
 from donorlens.sources.tables import Tables
 
 
@@ -301,3 +304,36 @@ def approx_distinct_donors_per_committee(spark: SparkSession, root: str) -> Data
 
 def approx_gift_quantiles_by_office(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_gift_quantiles_by_office(_current(spark, root))
+
+
+# ----------------------------------------------------- stored, restartable
+def _store(spark: SparkSession, job: str) -> TableStore:
+    return TableStore(spark, run_folder(spark, job))
+
+
+def ingest_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Load the filings delivery into a fresh store (quarantine beside it)."""
+    return ingest.ingest(spark, f"{root}/contribution_filings.parquet", "raw_contributions",
+                         _store(spark, "ingest_contribution_filings"))
+
+
+def ingest_voter_file(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest(spark, f"{root}/voter_registrations.parquet", "raw_voters",
+                         _store(spark, "ingest_voter_file"))
+
+
+def ingest_election_sheet(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest(spark, f"{root}/election_calendar.parquet", "raw_elections",
+                         _store(spark, "ingest_election_sheet"))
+
+
+def upsert_voter_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the voter file, as one delivery, into a fresh current-voter table."""
+    store = _store(spark, "upsert_voter_registrations")
+    return refresh.apply_deliveries(store, refresh.CURRENT_VOTERS,
+                                    [("delivery-1", Tables(spark, root).voters)], refresh.merge_voters)
+
+
+def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every table from the raw tables into a fresh warehouse folder."""
+    return refresh.refresh_all_tables(spark, root, _store(spark, "refresh_all_tables"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from donorlens.sources.schemas import TABLE_SCHEMAS
 
+PARQUET_TABLES = list(TABLE_SCHEMAS)
+
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Cast the declared columns to their declared types; other columns pass through.
