@@ -10,6 +10,7 @@ from donorlens.plans import approx, builds, giving, linkage, occupations, qualit
 from donorlens.session import run_folder
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore
+from donorlens.streaming import filings as streaming
 from donorlens.sources.tables import Tables
 
 
@@ -337,3 +338,40 @@ def upsert_voter_registrations(spark: SparkSession, root: str) -> DataFrame:
 def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild every table from the raw tables into a fresh warehouse folder."""
     return refresh.refresh_all_tables(spark, root, _store(spark, "refresh_all_tables"))
+
+
+# --------------------------------------------------------------- streaming
+def _stream_run(spark: SparkSession, job: str):
+    folder = run_folder(spark, job)
+    return folder, TableStore(spark, f"{folder}/tables"), f"{folder}/checkpoint"
+
+
+def stream_ingest_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the filing files under ``root`` into a raw table, dropping repeats."""
+    folder, _, ckpt = _stream_run(spark, "stream_ingest_filings")
+    streaming.ingest_filings(streaming.filings_stream(spark, root), f"{folder}/raw", ckpt)
+    return spark.read.parquet(f"{folder}/raw")
+
+
+def stream_late_filing_alerts(spark: SparkSession, root: str) -> DataFrame:
+    folder, _, ckpt = _stream_run(spark, "stream_late_filing_alerts")
+    streaming.late_filing_alerts(streaming.filings_stream(spark, root), f"{folder}/alerts", ckpt)
+    return spark.read.parquet(f"{folder}/alerts")
+
+
+def stream_committee_daily_receipts(spark: SparkSession, root: str) -> DataFrame:
+    _, store, ckpt = _stream_run(spark, "stream_committee_daily_receipts")
+    streaming.committee_daily_receipts(streaming.filings_stream(spark, root), store, ckpt)
+    return store.read("committee_daily_receipts")
+
+
+def stream_new_donor_alerts(spark: SparkSession, root: str) -> DataFrame:
+    _, store, ckpt = _stream_run(spark, "stream_new_donor_alerts")
+    streaming.new_donor_alerts(streaming.filings_stream(spark, root), store, ckpt)
+    return store.read("new_donors")
+
+
+def stream_donor_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    _, store, ckpt = _stream_run(spark, "stream_donor_running_totals")
+    streaming.donor_running_totals(streaming.filings_stream(spark, root), store, ckpt)
+    return store.read("donor_totals")
