@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
-from donorlens.plans import approx, builds, giving, linkage, occupations, quality, refresh, voters
+from donorlens.plans import (approx, builds, giving, linkage, model, occupations, quality, refresh,
+                             voters)
 from donorlens.session import run_folder
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore
@@ -73,8 +74,8 @@ def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ current lines
-def upsert_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of the filings (latest filing per contribution_id)."""
+def current_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of the filings (latest filing per contribution_id), unstored."""
     return current_lines(Tables(spark, root).filings)
 
 
@@ -375,3 +376,30 @@ def stream_donor_running_totals(spark: SparkSession, root: str) -> DataFrame:
     _, store, ckpt = _stream_run(spark, "stream_donor_running_totals")
     streaming.donor_running_totals(streaming.filings_stream(spark, root), store, ckpt)
     return store.read("donor_totals")
+
+
+# ------------------------------------------------------- linkage and model
+def donor_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.donor_entity_resolution(_current(spark, root))
+
+
+def fuzzy_donor_voter_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """Best voter per donor key (latest identity of the key) by fuzzy similarity."""
+    donors_df = giving.donor_latest_attributes(Tables(spark, root).filings)
+    return linkage.fuzzy_donor_voter_linkage(donors_df, Tables(spark, root).voters)
+
+
+def donor_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the model input table and write one score per voter key."""
+    scores, _auc = model.donor_propensity_model(build_targeting_model_input(spark, root))
+    store = _store(spark, "donor_propensity_model")
+    store.write("donor_propensity_scores", scores, "scores")
+    return store.read("donor_propensity_scores")
+
+
+def upsert_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the filings, as one delivery, into a fresh current-state table."""
+    store = _store(spark, "upsert_contribution_filings")
+    return refresh.apply_deliveries(store, refresh.CURRENT_FILINGS,
+                                    [("delivery-1", Tables(spark, root).filings)],
+                                    refresh.merge_filings)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from donorlens.functions.keys import RECIPES, donor_key, voter_key
 from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.giving import MONEY
+from donorlens.operators.latest import first_per_key
 from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum, ratio
 from donorlens.sources.schemas import GENERAL_ELECTION_DATES
@@ -377,3 +378,123 @@ select coalesce(g.zip, r.zip) as zip, coalesce(d, 0) as dollars, coalesce(donors
        case when coalesce(voters, 0) > 0 then coalesce(d, 0)::double / voters::double end as dollars_per_voter
 from g full outer join r on g.zip = r.zip
 """
+
+
+# --------------------------------------------------------- entity resolution
+def donor_entity_resolution(current: DataFrame, recipes=tuple(RECIPES)) -> DataFrame:
+    """Group current lines into donor entities: lines sharing any non-NULL key of
+    the same recipe are linked, transitively.  entity_id is the group's smallest
+    contribution_id."""
+    from donorlens.operators.components import connected_components
+
+    keys = F.array(*[F.concat(F.lit(f"{r}:"), donor_key(r)) for r in recipes])
+    edges = current.select("contribution_id", F.explode(keys).alias("node"))
+    comps = connected_components(current.select("contribution_id"), edges,
+                                 item="contribution_id", key="node")
+    return comps.select("contribution_id", F.col("component").alias("entity_id"))
+
+
+# ----------------------------------------------------------- fuzzy linkage
+# Common given-name nicknames and the formal name they are matched as.
+NICKNAMES = {
+    "BOB": "ROBERT", "BOBBY": "ROBERT", "ROB": "ROBERT", "ROBBIE": "ROBERT",
+    "BILL": "WILLIAM", "BILLY": "WILLIAM", "WILL": "WILLIAM", "WILLIE": "WILLIAM",
+    "JIM": "JAMES", "JIMMY": "JAMES", "JAMIE": "JAMES", "MIKE": "MICHAEL", "MIKEY": "MICHAEL",
+    "DAVE": "DAVID", "DAN": "DANIEL", "DANNY": "DANIEL", "TOM": "THOMAS", "TOMMY": "THOMAS",
+    "JOE": "JOSEPH", "JOEY": "JOSEPH", "CHRIS": "CHRISTOPHER", "MATT": "MATTHEW",
+    "STEVE": "STEVEN", "RICK": "RICHARD", "RICH": "RICHARD", "DICK": "RICHARD",
+    "CHUCK": "CHARLES", "CHARLIE": "CHARLES", "ED": "EDWARD", "EDDIE": "EDWARD",
+    "TONY": "ANTHONY", "ANDY": "ANDREW", "DREW": "ANDREW", "NICK": "NICHOLAS", "KEN": "KENNETH",
+    "KENNY": "KENNETH", "GREG": "GREGORY", "JEFF": "JEFFREY", "RON": "RONALD", "DON": "DONALD",
+    "LARRY": "LAWRENCE", "JERRY": "GERALD", "PAT": "PATRICIA", "PATTY": "PATRICIA",
+    "LIZ": "ELIZABETH", "BETH": "ELIZABETH", "BETTY": "ELIZABETH", "SUE": "SUSAN",
+    "KATHY": "KATHERINE", "KATE": "KATHERINE", "KATIE": "KATHERINE", "CINDY": "CYNTHIA",
+    "DEBBIE": "DEBORAH", "DEB": "DEBORAH", "JENNY": "JENNIFER", "JEN": "JENNIFER",
+    "BARB": "BARBARA", "PEGGY": "MARGARET", "MAGGIE": "MARGARET", "SAM": "SAMUEL",
+    "BEN": "BENJAMIN", "ALEX": "ALEXANDER", "TIM": "TIMOTHY", "JON": "JONATHAN",
+    "STEPH": "STEPHANIE", "VICKY": "VICTORIA", "TERRY": "TERESA", "NANCE": "NANCY",
+}
+# Street-type words and their postal abbreviations.
+STREET_TYPES = {
+    "STREET": "ST", "AVENUE": "AVE", "ROAD": "RD", "DRIVE": "DR", "LANE": "LN", "COURT": "CT",
+    "PLACE": "PL", "BOULEVARD": "BLVD", "CIRCLE": "CIR", "TERRACE": "TER", "PARKWAY": "PKWY",
+    "HIGHWAY": "HWY", "TRAIL": "TRL", "SQUARE": "SQ", "NORTH": "N", "SOUTH": "S", "EAST": "E",
+    "WEST": "W", "APARTMENT": "APT",
+}
+LINK_THRESHOLD = 0.75
+
+
+def _clean_text(col: Column) -> Column:
+    """Upper case, accents stripped to ASCII letters, punctuation to spaces,
+    single-spaced and trimmed."""
+    up = F.upper(col)
+    ascii_ = F.translate(up, "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOUUUUY")
+    return F.trim(F.regexp_replace(F.regexp_replace(ascii_, r"[^A-Z0-9 ]", " "), r"\s+", " "))
+
+
+def _map_words(col: Column, mapping: dict) -> Column:
+    table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    words = F.split(col, " ")
+    return F.array_join(F.transform(words, lambda w: F.coalesce(table[w], w)), " ")
+
+
+def _first_name(col: Column) -> Column:
+    first_word = F.split(_clean_text(col), " ").getItem(0)
+    table = F.create_map(*[F.lit(x) for kv in NICKNAMES.items() for x in kv])
+    return F.coalesce(table[first_word], first_word)
+
+
+def _last_name(col: Column) -> Column:
+    cleaned = _clean_text(col)
+    return F.trim(F.regexp_replace(cleaned, r" (JR|SR|II|III|IV)$", ""))
+
+
+def _identities(df: DataFrame, first, last, zip_, city, address) -> DataFrame:
+    addr = _map_words(_clean_text(F.col(address)), STREET_TYPES)
+    return df.select(
+        "*", _first_name(F.col(first)).alias("_first"), _last_name(F.col(last)).alias("_last"),
+        F.substring(F.col(zip_), 1, 5).alias("_zip5"), _clean_text(F.col(city)).alias("_city"),
+        addr.alias("_addr"), F.regexp_extract(addr, r"^(\d+)", 1).alias("_house"))
+
+
+def _similarity(a: Column, b: Column) -> Column:
+    """1 - edit distance / longer length, in [0, 1]; NULL if either is NULL."""
+    longest = F.greatest(F.length(a), F.length(b))
+    return F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein(a, b) / longest)
+
+
+def fuzzy_donor_voter_linkage(donor_identities: DataFrame, voters: DataFrame,
+                              threshold: float = LINK_THRESHOLD) -> DataFrame:
+    """Link each donor key to its most similar voter, tolerating nicknames,
+    abbreviations and typos.
+
+    Candidates come from two equi-join blocks -- same ZIP5 and house number, or
+    same ZIP5, last-name sound code and first initial -- so no donor is compared
+    with every voter.  Each candidate is scored by weighted field similarity
+    (last name 0.35, first name 0.25, street line 0.25, city 0.15), and the best
+    voter at or above ``threshold`` is kept (ties to the smaller voter id).
+    """
+    d = _identities(donor_identities, "donor_first_name", "donor_last_name", "donor_zip",
+                    "donor_city", "donor_original_address").where(
+        F.col("_zip5").isNotNull() & F.col("_last").isNotNull())
+    v = _identities(voters, "FIRST_NAME", "LAST_NAME", "RESIDENTIAL_ZIP", "RESIDENTIAL_CITY",
+                    "RESIDENTIAL_ADDRESS1").where(F.col("_zip5").isNotNull() & F.col("_last").isNotNull())
+    d = d.select("donor_id", *[F.col(c).alias("d" + c) for c in
+                               ("_first", "_last", "_zip5", "_city", "_addr", "_house")])
+    v = v.select("SOS_VOTERID", *[F.col(c).alias("v" + c) for c in
+                                  ("_first", "_last", "_zip5", "_city", "_addr", "_house")])
+    by_address = d.where(F.col("d_house") != "").join(
+        v, (F.col("d_zip5") == F.col("v_zip5")) & (F.col("d_house") == F.col("v_house")))
+    by_name = d.join(v, (F.col("d_zip5") == F.col("v_zip5"))
+                     & (F.soundex("d_last") == F.soundex("v_last"))
+                     & (F.substring("d_first", 1, 1) == F.substring("v_first", 1, 1)))
+    pairs = by_address.unionByName(by_name).dropDuplicates(["donor_id", "SOS_VOTERID"])
+    score = (0.35 * F.coalesce(_similarity(F.col("d_last"), F.col("v_last")), F.lit(0.0))
+             + 0.25 * F.coalesce(_similarity(F.col("d_first"), F.col("v_first")), F.lit(0.0))
+             + 0.25 * F.coalesce(_similarity(F.col("d_addr"), F.col("v_addr")), F.lit(0.0))
+             + 0.15 * F.coalesce(_similarity(F.col("d_city"), F.col("v_city")), F.lit(0.0)))
+    scored = pairs.select("donor_id", "SOS_VOTERID", score.alias("score")).where(
+        F.col("score") >= threshold)
+    best = first_per_key(scored, "donor_id",
+                         [F.col("score").desc(), F.col("SOS_VOTERID").asc()])
+    return best.select("donor_id", "SOS_VOTERID", F.round("score", 4).alias("score"))

@@ -74,7 +74,8 @@ class DonorRefresher:
         if store.has_tag(self.DONORS, batch_id):
             return store.read(self.DONORS)
         lines_root = f"{store.root}/{self.LINES}"
-        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+        (batch.withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(lines_root))
         all_lines = store.spark.read.parquet(lines_root).drop("batch")
         touched = batch.select(donor_key().alias("donor_id")).where(

@@ -123,7 +123,8 @@ def new_donor_alerts(stream: DataFrame, store: TableStore, checkpoint: str,
         except Exception:
             seen = None
         fresh = rows if seen is None else rows.join(seen, "donor_id", "left_anti")
-        (fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+        (fresh.withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(alerts_root))
         _merge_rows(store, "new_donors", rows, ["donor_id"], f"b{batch_id}")
 
@@ -150,7 +151,9 @@ class RunningTotals:
         if store.has_tag("donor_totals", tag):
             return
         (batch.select(*[c for c in batch.columns]).withColumn("batch", F.lit(str(batch_id)))
-         .write.mode("overwrite").partitionBy("batch").parquet(self.received))
+         
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.received))
         lines = store.spark.read.parquet(self.received).drop("batch").withColumn("donor_id", donor_key())
         ids = batch.select("contribution_id").distinct()
         touched = (lines.join(ids, "contribution_id", "left_semi").select("donor_id")
