@@ -33,11 +33,20 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's default parallelism
+    (a small delivery in one file and row group) over that many partitions, so the
+    map side uses every core.  Large inputs already split finer and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` (a file or a folder)."""
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
     schema = TABLE_SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    df = conform(df, schema) if schema is not None else df
+    return spread(df)
 
 
 class Tables:
