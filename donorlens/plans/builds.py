@@ -479,9 +479,10 @@ from kv left join d on kv.donor_id = d.donor_id
 def contribution_extract(contributions_df: DataFrame, donors_df: DataFrame,
                          careers_df: DataFrame, elections_candidates_df: DataFrame,
                          voterfiles_df: DataFrame, zip_county: DataFrame,
-                         as_of: dt.date = SNAPSHOT_DATE, career_col: str = "career") -> DataFrame:
+                         as_of: dt.date | None = SNAPSHOT_DATE, career_col: str = "career") -> DataFrame:
     """Each contribution with donor state, ZIP, career (greatest label) and age
-    (calendar years to ``as_of`` from the earliest birth date on the key),
+    (calendar years to ``as_of``, today when None, from the earliest birth date
+    on the key),
     candidate party and office, and county.  A ZIP under two counties doubles the
     row, and so does a candidacy listed with two parties or offices."""
     demo = donors_df.select("donor_id", "donor_state", "donor_zip")
@@ -499,7 +500,8 @@ def contribution_extract(contributions_df: DataFrame, donors_df: DataFrame,
            .join(born, "donor_id", "left")
            .join(cand, ["election_id", "candidate_id"], "left"))
     out = out.join(counties, out.donor_zip == counties._zip_text, "left")
-    age = (F.lit(as_of.year) - F.year("_born")).cast("bigint")
+    end_year = F.year(F.current_date()) if as_of is None else F.lit(as_of.year)
+    age = (end_year - F.year("_born")).cast("bigint")
     return out.select("contribution_id", "donor_id", "donor_state", "donor_zip", "donor_career",
                       age.alias("donor_age"), "contribution_amount", "contribution_year",
                       "candidate_party", "candidate_office", "fip_zip", "fip_state",
