@@ -41,14 +41,13 @@ def connected_components(items: DataFrame, edges: DataFrame, item: str = "item",
         key_min = e.join(label, "i").groupBy("k").agg(F.min("l").alias("m"))
         item_min = e.join(key_min, "k").groupBy("i").agg(F.min("m").alias("m"))
         hooked = (label.join(item_min, "i", "left")
-                  .select("i", F.least("l", F.coalesce("m", "l")).alias("l")))
+                  .select("i", F.col("l").alias("old"), F.least("l", F.coalesce("m", "l")).alias("l")))
         parent = hooked.select(F.col("i").alias("l"), F.col("l").alias("p"))
         jumped = (hooked.join(parent, "l", "left")
-                  .select("i", F.least("l", F.coalesce("p", "l")).alias("l"))
+                  .select("i", "old", F.least("l", F.coalesce("p", "l")).alias("l"))
                   .checkpoint())
-        changed = jumped.join(label.withColumnRenamed("l", "old"), "i").where(
-            F.col("l") != F.col("old")).limit(1).count()
-        label = jumped
+        changed = jumped.where(F.col("l") != F.col("old")).limit(1).count()
+        label = jumped.drop("old")
         if changed == 0:
             return label.select(F.col("i").alias(item), F.col("l").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

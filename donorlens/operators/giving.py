@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.cycles import CYCLES, cycle_of, report_year
 from donorlens.functions.keys import donor_key
-
-MONEY = "decimal(28,2)"
+from donorlens.functions.money import MONEY, cents, from_cents
 
 # Party buckets: (output prefix, candidate_party value); other_party is any
 # other non-NULL party.
@@ -53,15 +52,16 @@ BUCKET_COLUMNS = (
 
 
 def keyed_lines(filings: DataFrame, recipe: str = "standard") -> DataFrame:
-    """Lines with their donor key, report year and cycle."""
-    return (filings.withColumn("donor_id", donor_key(recipe))
-            .withColumn("_year", report_year())
-            .withColumn("_cycle", cycle_of(F.col("_year"))))
+    """Lines with their donor key, report year, cycle and amount in cents."""
+    year = report_year()
+    return filings.select("*", donor_key(recipe).alias("donor_id"), year.alias("_year"),
+                          cycle_of(year).alias("_cycle"),
+                          cents(F.col("contribution_amount")).alias("_cents"))
 
 
 def per_contribution(lines: DataFrame) -> DataFrame:
     """Step 1: partial sums per (donor_id, year, contribution_id)."""
-    amount = F.col("contribution_amount")
+    amount = F.col("_cents")
     aggs = [F.sum(amount).alias("_dollars"), F.count(amount).alias("_n")]
     for name, cond in _bucket_conditions():
         aggs.append(F.count(F.when(cond, amount)).alias(f"_{name}_n"))
@@ -80,16 +80,15 @@ def _cycles_array(cycle_dollars: dict, cycle_counts: dict) -> Column:
 def per_donor(partials: DataFrame, with_cycles: bool = True) -> DataFrame:
     """Step 2: one row per donor key (the NULL key included) with the lifetime,
     bucket and (optionally) cycle columns."""
-    zero = F.lit(0).cast(MONEY)
     aggs = [F.sum("_n").alias("total_donations_made_all_time"),
-            F.coalesce(F.sum("_dollars"), zero).cast(MONEY).alias("total_dollars_all_time")]
+            F.coalesce(F.sum("_dollars"), F.lit(0)).alias("total_dollars_all_time")]
     names = [n for n, _ in PARTY_BUCKETS] + ["other_party"] + [n for n, _ in OFFICE_BUCKETS]
     for name in names:
         aggs.append(F.sum(f"_{name}_n").alias(f"{name}_donations"))
-        aggs.append(F.coalesce(F.sum(f"_{name}_d"), zero).cast(MONEY).alias(f"{name}_dollars"))
+        aggs.append(F.coalesce(F.sum(f"_{name}_d"), F.lit(0)).alias(f"{name}_dollars"))
     if with_cycles:
         in_cycle = {c: F.col("_cycle") == c for c in CYCLES}
-        dollars = {c: F.sum(F.when(in_cycle[c], F.col("_dollars"))) for c in CYCLES}
+        dollars = {c: from_cents(F.sum(F.when(in_cycle[c], F.col("_dollars")))) for c in CYCLES}
         counts = {c: F.sum(F.when(in_cycle[c], F.lit(1))) for c in CYCLES}
         aggs.append(_cycles_array(dollars, counts).alias("cycles"))
     out = partials.groupBy("donor_id").agg(*aggs)
@@ -98,8 +97,10 @@ def per_donor(partials: DataFrame, with_cycles: bool = True) -> DataFrame:
     for name in RESIDUAL_OFFICES:
         other_d = other_d - F.col(f"{name}_dollars")
         other_n = other_n - F.col(f"{name}_donations")
-    return (out.withColumn("other_dollars", other_d.cast(MONEY))
-            .withColumn("other_donations", other_n.cast("bigint")))
+    money_cols = ["total_dollars_all_time"] + [f"{n}_dollars" for n in names]
+    kept = [from_cents(F.col(c)).alias(c) if c in money_cols else F.col(c) for c in out.columns]
+    return out.select(*kept, from_cents(other_d).alias("other_dollars"),
+                      other_n.cast("bigint").alias("other_donations"))
 
 
 def null_cycles() -> Column:
@@ -119,8 +120,8 @@ def cycle_totals(lines: DataFrame) -> DataFrame:
     distinct contribution ids per year added over the cycle's years."""
     per_id = (lines.where(F.col("_cycle").isNotNull())
               .groupBy("donor_id", "_cycle", "_year", "contribution_id")
-              .agg(F.sum("contribution_amount").alias("_dollars")))
+              .agg(F.sum("_cents").alias("_dollars")))
     return (per_id.groupBy("donor_id", "_cycle")
-            .agg(F.sum("_dollars").cast(MONEY).alias("dollars"),
+            .agg(from_cents(F.sum("_dollars")).alias("dollars"),
                  F.count(F.lit(1)).alias("donations"))
             .withColumnRenamed("_cycle", "cycle"))

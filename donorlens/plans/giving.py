@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.cycles import CYCLES, line_cycle
 from donorlens.functions.keys import donor_key
+from donorlens.functions.money import cents, from_cents, sum_money, total_money
 from donorlens.operators.broadcast import sized_broadcast
-from donorlens.operators.giving import (BUCKET_COLUMNS, MONEY, category_breakdown,
-                                        cycle_totals, keyed_lines)
+from donorlens.operators.ranking import positions_in_groups
+from donorlens.operators.giving import MONEY, category_breakdown, cycle_totals, keyed_lines
 from donorlens.plans import builds
 
 SMALL_GIFT_LIMIT = 200
@@ -30,7 +31,7 @@ def amount() -> Column:
 
 def money_sum(col: Column) -> Column:
     """Sum of money as decimal(28,2), 0 when there is nothing to add."""
-    return F.coalesce(F.sum(col), zero()).cast(MONEY)
+    return total_money(col)
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -119,7 +120,7 @@ def donor_cycle_history_long(current: DataFrame) -> DataFrame:
     lines = with_key_and_cycle(current).where(
         F.col("donor_id").isNotNull() & F.col("cycle").isNotNull())
     return lines.groupBy("donor_id", "cycle").agg(
-        F.sum(amount()).cast(MONEY).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
+        sum_money(amount()).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
         F.count(F.when(amount() > 0, 1)).alias("positive_gifts"))
 
 
@@ -173,7 +174,7 @@ def top_donors_per_cycle(current: DataFrame, top: int = 100) -> DataFrame:
     up to ``top`` kept, so boundary ties may add rows."""
     lines = with_key_and_cycle(current).where(
         F.col("donor_id").isNotNull() & F.col("cycle").isNotNull())
-    sums = (lines.groupBy("cycle", "donor_id").agg(F.sum(amount()).cast(MONEY).alias("dollars"))
+    sums = (lines.groupBy("cycle", "donor_id").agg(sum_money(amount()).alias("dollars"))
             .where(F.col("dollars").isNotNull()))
     w = Window.partitionBy("cycle").orderBy(F.col("dollars").desc())
     return (sums.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= top)
@@ -193,7 +194,7 @@ select * from (select cycle, donor_id, dollars,
 def top_committees(current: DataFrame, top: int = 50) -> DataFrame:
     lines = current.withColumn("donor_id", donor_key())
     sums = (lines.groupBy("committee_name")
-            .agg(F.sum(amount()).cast(MONEY).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
+            .agg(sum_money(amount()).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
                  F.countDistinct("donor_id").alias("donors"))
             .where(F.col("dollars").isNotNull()))
     w = Window.orderBy(F.col("dollars").desc())
@@ -217,8 +218,8 @@ def candidate_receipts(current_contributions: DataFrame) -> DataFrame:
     rows = current_contributions.where(
         F.col("candidate_id").isNotNull() & F.col("election_id").isNotNull())
     return rows.groupBy("candidate_id", "election_id").agg(
-        F.sum(amount()).cast(MONEY).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
-        F.countDistinct("donor_id").alias("donors"), ratio(F.sum(amount()), F.count(amount())).alias("avg_gift"))
+        sum_money(amount()).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
+        F.countDistinct("donor_id").alias("donors"), ratio(F.sum(cents(amount())), F.count(amount()) * 100).alias("avg_gift"))
 
 
 def _current_contributions_sql() -> str:
@@ -249,7 +250,7 @@ def election_fundraising_summary(current_contributions: DataFrame, calendar: Dat
     per = (current_contributions.where(F.col("election_id").isNotNull())
            .groupBy("election_id")
            .agg(F.countDistinct("candidate_id").alias("candidates"),
-                F.sum(amount()).cast(MONEY).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
+                sum_money(amount()).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
                 F.countDistinct("donor_id").alias("donors")))
     out = calendar.select("election_id", "seat", "year").join(per, "election_id", "left")
     return out.select("election_id", "seat", "year",
@@ -299,7 +300,7 @@ def small_dollar_share(current: DataFrame, limit: int = SMALL_GIFT_LIMIT) -> Dat
     positive = F.when(amount() > 0, amount())
     out = (current.groupBy("committee_name")
            .agg(F.count(small).alias("small_gifts"), money_sum(small).alias("small_dollars"),
-                F.sum(positive).cast(MONEY).alias("positive_dollars"))
+                sum_money(positive).alias("positive_dollars"))
            .where(F.col("positive_dollars").isNotNull()))
     return out.withColumn("small_share", ratio(F.col("small_dollars"), F.col("positive_dollars")))
 
@@ -321,8 +322,8 @@ def cross_party_donors(current: DataFrame) -> DataFrame:
     rep = F.when((amount() > 0) & (F.col("candidate_party") == "REPUBLICAN"), amount())
     dem = F.when((amount() > 0) & (F.col("candidate_party") == "DEMOCRAT"), amount())
     out = (lines.groupBy("donor_id")
-           .agg(F.sum(rep).cast(MONEY).alias("republican_dollars"),
-                F.sum(dem).cast(MONEY).alias("democrat_dollars"))
+           .agg(sum_money(rep).alias("republican_dollars"),
+                sum_money(dem).alias("democrat_dollars"))
            .where((F.col("republican_dollars") > 0) & (F.col("democrat_dollars") > 0)))
     return out.withColumn("republican_share", ratio(
         F.col("republican_dollars"), F.col("republican_dollars") + F.col("democrat_dollars")))
@@ -344,7 +345,7 @@ def positive_donor_cycles(current: DataFrame) -> DataFrame:
     """(donor_id, cycle, dollars) for keys with positive gifts in a cycle."""
     lines = with_key_and_cycle(current).where(
         F.col("donor_id").isNotNull() & F.col("cycle").isNotNull() & (amount() > 0))
-    return lines.groupBy("donor_id", "cycle").agg(F.sum(amount()).cast(MONEY).alias("dollars"))
+    return lines.groupBy("donor_id", "cycle").agg(sum_money(amount()).alias("dollars"))
 
 
 def new_donors_per_cycle(current: DataFrame) -> DataFrame:
@@ -407,18 +408,16 @@ from ({CYCLE_LIST_SQL}) c left join p on c.cycle = p.cycle where c.cycle <= 2018
 
 def donor_concentration(current: DataFrame, top_fraction_den: int = 100) -> DataFrame:
     """Per cycle, the share of positive dollars given by the top 1% of donor keys
-    (rounded up).  Ranks are taken inside each cycle over one row per key."""
+    (rounded up).  Positions inside each cycle come from a distributed sort, so
+    no task holds a whole cycle's donors."""
     kc = positive_donor_cycles(current)
-    w = Window.partitionBy("cycle").orderBy(F.col("dollars").desc(), F.col("donor_id"))
-    ranked = (kc.withColumn("_pos", F.row_number().over(w))
-              .withColumn("_donors", F.count(F.lit(1)).over(Window.partitionBy("cycle"))))
-    top_n = F.ceil(F.col("_donors") / F.lit(top_fraction_den))
-    per = ranked.groupBy("cycle").agg(
-        F.max("_donors").alias("donors"),
-        F.sum(F.when(F.col("_pos") <= top_n, F.col("dollars"))).alias("_top"),
-        F.sum("dollars").alias("_all"))
-    return per.select("cycle", F.col("donors").cast("bigint"),
-                      F.ceil(F.col("donors") / F.lit(top_fraction_den)).cast("bigint").alias("top_n"),
+    ranked = positions_in_groups(kc, "cycle", [F.col("dollars").desc(), F.col("donor_id")], "_pos")
+    sizes = kc.groupBy("cycle").agg(F.count(F.lit(1)).alias("donors"), F.sum("dollars").alias("_all"))
+    top_n = F.ceil(F.col("donors") / F.lit(top_fraction_den))
+    top = (ranked.join(F.broadcast(sizes.select("cycle", "donors")), "cycle")
+           .where(F.col("_pos") <= top_n).groupBy("cycle").agg(F.sum("dollars").alias("_top")))
+    out = sizes.join(top, "cycle", "left")
+    return out.select("cycle", F.col("donors").cast("bigint"), top_n.cast("bigint").alias("top_n"),
                       ratio(F.col("_top"), F.col("_all")).alias("top_share"))
 
 
@@ -440,7 +439,7 @@ def committee_rolling_receipts(current: DataFrame, trailing_days: int = 365) ->
     contributes at most one row per day to each window."""
     dated = current.where(F.col("contribution_date").isNotNull())
     daily = dated.groupBy("committee_name", "contribution_date").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(amount()).alias("_dollars"))
+        F.count(F.lit(1)).alias("_lines"), F.sum(cents(amount())).alias("_dollars"))
     day_no = F.datediff(F.col("_day"), F.lit("1970-01-01"))
     span = daily.groupBy("committee_name").agg(
         F.trunc(F.min("contribution_date"), "month").alias("_first"),
@@ -464,8 +463,8 @@ def committee_rolling_receipts(current: DataFrame, trailing_days: int = 365) ->
     out = trailing.join(monthly, ["committee_name", "month"], "left")
     return out.select("committee_name", "month",
                       F.coalesce("month_lines", F.lit(0)).cast("bigint").alias("month_lines"),
-                      F.coalesce("_month_dollars", zero()).cast(MONEY).alias("month_dollars"),
-                      F.coalesce("_trailing", zero()).cast(MONEY).alias("trailing_dollars"))
+                      F.coalesce(from_cents(F.col("_month_dollars")), zero()).alias("month_dollars"),
+                      F.coalesce(from_cents(F.col("_trailing")), zero()).alias("trailing_dollars"))
 
 
 COMMITTEE_ROLLING_RECEIPTS_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.keys import RECIPES, donor_key, voter_key
 from donorlens.operators.broadcast import sized_broadcast
-from donorlens.operators.giving import MONEY
+from donorlens.functions.money import MONEY, cents, from_cents
 from donorlens.operators.latest import first_per_key
 from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum, ratio
@@ -299,13 +299,13 @@ def household_giving(current: DataFrame, voters: DataFrame) -> DataFrame:
         .select("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP", voter_key().alias("donor_id"))
     per_hh = hh.groupBy("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP").agg(
         F.count(F.lit(1)).alias("voters"), F.countDistinct("donor_id").alias("voter_keys"))
-    key_dollars = _current_keyed(current).groupBy("donor_id").agg(F.sum(amount()).alias("_d"))
+    key_dollars = _current_keyed(current).groupBy("donor_id").agg(F.sum(cents(amount())).alias("_d"))
     hh_keys = hh.where(F.col("donor_id").isNotNull()).distinct()
     linked = (hh_keys.join(key_dollars, "donor_id")
               .groupBy("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP").agg(F.sum("_d").alias("_dollars")))
     out = per_hh.join(linked, ["RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP"], "left")
     return out.select("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP", "voters", "voter_keys",
-                      F.coalesce(F.col("_dollars"), F.lit(0)).cast(MONEY).alias("dollars"))
+                      F.coalesce(from_cents(F.col("_dollars")), F.lit(0).cast(MONEY)).alias("dollars"))
 
 
 HOUSEHOLD_GIVING_SQL = f"""
@@ -356,12 +356,12 @@ def zip_giving_per_voter(current: DataFrame, voters: DataFrame) -> DataFrame:
     registered voters."""
     lines = current.where(F.col("donor_zip").isNotNull()).withColumn("donor_id", donor_key())
     giving = lines.groupBy(F.col("donor_zip").alias("zip")).agg(
-        F.sum(amount()).alias("_d"), F.countDistinct("donor_id").alias("donors"))
+        F.sum(cents(amount())).alias("_d"), F.countDistinct("donor_id").alias("donors"))
     reg = (voters.where(F.col("RESIDENTIAL_ZIP").isNotNull())
            .groupBy(F.col("RESIDENTIAL_ZIP").alias("zip")).agg(F.count(F.lit(1)).alias("voters")))
     out = giving.join(reg, "zip", "full_outer")
     voters_col = F.coalesce("voters", F.lit(0)).cast("bigint")
-    dollars = F.coalesce(F.col("_d"), F.lit(0)).cast(MONEY)
+    dollars = F.coalesce(from_cents(F.col("_d")), F.lit(0).cast(MONEY))
     return out.select("zip", dollars.alias("dollars"),
                       F.coalesce("donors", F.lit(0)).cast("bigint").alias("donors"),
                       voters_col.alias("voters"), ratio(dollars, voters_col).alias("dollars_per_voter"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.cycles import report_year_text
+from donorlens.functions.money import MONEY, cents, from_cents
 from donorlens.functions.keys import candidate_key, donor_key, normalized_district, voter_key
 from donorlens.operators.broadcast import sized_broadcast
 from donorlens.plans import builds
@@ -33,9 +34,9 @@ def _checks_frame(counts: DataFrame, names) -> DataFrame:
 def validate_contribution_filings(filings: DataFrame) -> DataFrame:
     """One row per check with the number of failing lines (zeros kept)."""
     text_year = report_year_text()
-    data_cols = filings.columns
-    # Copies beyond the first of an identical line, and ids filed at two or more times.
-    copies = filings.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Lines equal in (contribution_id, filed_at) are copies of one line (a promise
+    # of the filing system), so copies are counted on those two columns alone.
+    copies = filings.groupBy("contribution_id", "filed_at").agg(F.count(F.lit(1)).alias("_n"))
     repeated = copies.agg(F.sum(F.col("_n") - 1).alias("repeated_line"))
     per_id = filings.groupBy("contribution_id").agg(
         F.countDistinct("filed_at").alias("_filings"), F.count(F.lit(1)).alias("_lines"))
@@ -108,7 +109,9 @@ union all select 'age_mismatch', count(*) filter (where AGE <> date_sub('year',
 def duplicate_filings_report(filings: DataFrame) -> DataFrame:
     """Contribution ids filed more than once: lines, filings, distinct versions,
     first and last filing, and whether the amount changed."""
-    versions = filings.groupBy(*filings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Lines equal in (contribution_id, filed_at) are copies, so a version is one filing.
+    versions = filings.groupBy("contribution_id", "filed_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("contribution_amount").alias("contribution_amount"))
     per = versions.groupBy("contribution_id").agg(
         F.sum("_n").alias("lines"), F.countDistinct("filed_at").alias("filings"),
         F.count(F.lit(1)).alias("versions"), F.min("filed_at").alias("first_filed"),
@@ -164,11 +167,11 @@ def zip_county_ambiguity(zip_county: DataFrame, filings: DataFrame) -> DataFrame
         .where(F.col("counties") >= 2))
     zips = sized_broadcast(multi.select(F.col("zip").cast("string").alias("donor_zip"), "zip"))
     per = (filings.join(zips, "donor_zip")
-           .groupBy("zip").agg(F.count(F.lit(1)).alias("lines"), F.sum(amount()).alias("_d")))
+           .groupBy("zip").agg(F.count(F.lit(1)).alias("lines"), F.sum(cents(amount())).alias("_d")))
     out = multi.join(per, "zip", "left")
     return out.select("zip", "counties", "county_codes",
                       F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-                      F.coalesce(F.col("_d"), F.lit(0)).cast("decimal(28,2)").alias("dollars"))
+                      F.coalesce(from_cents(F.col("_d")), F.lit(0).cast(MONEY)).alias("dollars"))
 
 
 ZIP_COUNTY_AMBIGUITY_SQL = """

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.functions.keys import donor_key
+from donorlens.functions.money import sum_money, total_money
 from donorlens.operators.latest import current_lines
 from donorlens.sources.schemas import CONTRIBUTIONS
 from donorlens.sources.storage import TableStore
@@ -90,7 +91,7 @@ def committee_daily_receipts(stream: DataFrame, store: TableStore, checkpoint: s
     daily = (stream.dropDuplicates(LINE_KEYS)
              .groupBy("committee_name", utc_date("filed_at").alias("filed_date"))
              .agg(F.count(F.lit(1)).alias("lines"),
-                  F.coalesce(F.sum("contribution_amount"), F.lit(0)).cast("decimal(28,2)").alias("dollars")))
+                  total_money(F.col("contribution_amount")).alias("dollars")))
 
     def sink(batch: DataFrame, batch_id: int):
         _merge_rows(store, "committee_daily_receipts", batch, ["committee_name", "filed_date"],
@@ -164,7 +165,7 @@ class RunningTotals:
         current = current_lines(versions).join(touched, "donor_id", "left_semi")
         fresh = (current.groupBy("donor_id")
                  .agg(F.count("contribution_amount").alias("gifts"),
-                      F.sum("contribution_amount").cast("decimal(28,2)").alias("dollars"))
+                      sum_money(F.col("contribution_amount")).alias("dollars"))
                  .join(last, "donor_id"))
         if store.exists("donor_totals"):
             fresh = store.read("donor_totals").join(touched, "donor_id", "left_anti").unionByName(fresh)
