@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from donorlens.operators.latest import current_lines
 from donorlens.plans import (approx, builds, giving, linkage, model, occupations, quality, refresh,
                              voters)
-from donorlens.session import run_folder
+from donorlens.session import checkpoint_root, run_folder
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore
 from donorlens.streaming import filings as streaming
@@ -65,12 +65,15 @@ def build_targeting_model_input(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The extract from raw tables.  The candidacy assignments feed two joins with
+    different columns, so they are materialized once (checkpointed) rather than
+    recomputed; the donors are read once, with careers taken from the rules."""
     t = Tables(spark, root)
-    donors_df = build_donors(spark, root)
-    ec = build_elections_candidates(spark, root)
+    checkpoint_root(spark)
+    ec = build_elections_candidates(spark, root).checkpoint()
     return builds.contribution_extract(
-        builds.contributions(t.filings, ec), donors_df, builds.donor_careers(donors_df, t.rules),
-        ec, build_voterfiles(spark, root), t.zip_county)
+        builds.contributions(t.filings, ec), build_donors(spark, root), None,
+        ec, build_voterfiles(spark, root), t.zip_county, rules=t.rules)
 
 
 # ------------------------------------------------------------ current lines

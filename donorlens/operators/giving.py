@@ -113,15 +113,3 @@ def category_breakdown(filings: DataFrame, recipe: str = "standard") -> DataFram
     """Lifetime totals and party/office buckets per donor key, NULL key included."""
     partials = per_contribution(keyed_lines(filings, recipe))
     return per_donor(partials, with_cycles=False).select("donor_id", *BUCKET_COLUMNS)
-
-
-def cycle_totals(lines: DataFrame) -> DataFrame:
-    """Per (donor_id, cycle): summed dollars, NULL if all NULL, and the count of
-    distinct contribution ids per year added over the cycle's years."""
-    per_id = (lines.where(F.col("_cycle").isNotNull())
-              .groupBy("donor_id", "_cycle", "_year", "contribution_id")
-              .agg(F.sum("_cents").alias("_dollars")))
-    return (per_id.groupBy("donor_id", "_cycle")
-            .agg(from_cents(F.sum("_dollars")).alias("dollars"),
-                 F.count(F.lit(1)).alias("donations"))
-            .withColumnRenamed("_cycle", "cycle"))

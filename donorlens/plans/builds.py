@@ -477,16 +477,28 @@ from kv left join d on kv.donor_id = d.donor_id
 
 # ----------------------------------------------------------------- extract
 def contribution_extract(contributions_df: DataFrame, donors_df: DataFrame,
-                         careers_df: DataFrame, elections_candidates_df: DataFrame,
+                         careers_df: DataFrame | None, elections_candidates_df: DataFrame,
                          voterfiles_df: DataFrame, zip_county: DataFrame,
-                         as_of: dt.date | None = SNAPSHOT_DATE, career_col: str = "career") -> DataFrame:
+                         as_of: dt.date | None = SNAPSHOT_DATE, career_col: str = "career",
+                         rules=None) -> DataFrame:
     """Each contribution with donor state, ZIP, career (greatest label) and age
     (calendar years to ``as_of``, today when None, from the earliest birth date
     on the key),
     candidate party and office, and county.  A ZIP under two counties doubles the
-    row, and so does a candidacy listed with two parties or offices."""
-    demo = donors_df.select("donor_id", "donor_state", "donor_zip")
-    career = careers_df.groupBy("donor_id").agg(F.max(career_col).alias("donor_career"))
+    row, and so does a candidacy listed with two parties or offices.
+
+    With ``careers_df`` None the career is taken from ``rules`` on each donor's
+    occupation directly (the greatest label among its matching rules), which
+    equals the careers-table maximum and reads the donors only once."""
+    if careers_df is None:
+        text = F.coalesce(F.col("donor_occupation"), F.lit(NO_OCCUPATION))
+        labels = F.transform(all_matches(text, as_rules(rules)), lambda m: m["career"])
+        donor_info = donors_df.select("donor_id", "donor_state", "donor_zip",
+                                      F.array_max(labels).alias("donor_career"))
+    else:
+        career = careers_df.groupBy("donor_id").agg(F.max(career_col).alias("donor_career"))
+        donor_info = (donors_df.select("donor_id", "donor_state", "donor_zip")
+                      .join(career, "donor_id", "left"))
     born = voterfiles_df.groupBy("donor_id").agg(F.min("DATE_OF_BIRTH").alias("_born"))
     cand = (elections_candidates_df
             .select("election_id", "candidate_id", "candidate_party", "candidate_office").distinct())
@@ -495,8 +507,7 @@ def contribution_extract(contributions_df: DataFrame, donors_df: DataFrame,
         F.col("state").alias("fip_state"), F.col("COUNTYNAME").alias("fip_countyname"),
         F.col("STCOUNTYFP").alias("fip_stcountyfp")))
     out = (contributions_df
-           .join(demo, "donor_id", "left")
-           .join(career, "donor_id", "left")
+           .join(donor_info, "donor_id", "left")
            .join(born, "donor_id", "left")
            .join(cand, ["election_id", "candidate_id"], "left"))
     out = out.join(counties, out.donor_zip == counties._zip_text, "left")

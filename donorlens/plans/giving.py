@@ -15,8 +15,9 @@ from donorlens.functions.keys import donor_key
 from donorlens.functions.money import cents, from_cents, sum_money, total_money
 from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.ranking import positions_in_groups
-from donorlens.operators.giving import MONEY, category_breakdown, cycle_totals, keyed_lines
+from donorlens.operators.giving import MONEY, category_breakdown, keyed_lines
 from donorlens.plans import builds
+from donorlens.session import checkpoint_root
 
 SMALL_GIFT_LIMIT = 200
 
@@ -78,15 +79,14 @@ select * exclude (rn) from (
 def donor_cycle_pivot(filings: DataFrame) -> DataFrame:
     """Dollars and gift counts of the eleven cycles as 22 columns per non-NULL key."""
     lines = keyed_lines(filings).where(F.col("donor_id").isNotNull())
-    per_cycle = cycle_totals(lines)
-    keys = lines.select("donor_id").distinct()
+    per_id = lines.groupBy("donor_id", "_cycle", "_year", "contribution_id").agg(
+        F.sum("_cents").alias("_d"))
     aggs = []
     for c in CYCLES:
-        hit = F.col("cycle") == c
-        aggs.append(F.max(F.when(hit, F.col("dollars"))).alias(f"dollars_donated_{c}_cycle"))
-        aggs.append(F.max(F.when(hit, F.col("donations"))).alias(f"donations_made_{c}_cycle"))
-    pivot = per_cycle.groupBy("donor_id").agg(*aggs)
-    return keys.join(pivot, "donor_id", "left")
+        hit = F.col("_cycle") == c
+        aggs.append(from_cents(F.sum(F.when(hit, F.col("_d")))).alias(f"dollars_donated_{c}_cycle"))
+        aggs.append(F.sum(F.when(hit, F.lit(1))).cast("bigint").alias(f"donations_made_{c}_cycle"))
+    return per_id.groupBy("donor_id").agg(*aggs)
 
 
 DONOR_CYCLE_PIVOT_SQL = f"""
@@ -412,7 +412,7 @@ def donor_concentration(current: DataFrame, top_fraction_den: int = 100) -> Data
     no task holds a whole cycle's donors."""
     kc = positive_donor_cycles(current)
     ranked = positions_in_groups(kc, "cycle", [F.col("dollars").desc(), F.col("donor_id")], "_pos")
-    sizes = kc.groupBy("cycle").agg(F.count(F.lit(1)).alias("donors"), F.sum("dollars").alias("_all"))
+    sizes = ranked.groupBy("cycle").agg(F.count(F.lit(1)).alias("donors"), F.sum("dollars").alias("_all"))
     top_n = F.ceil(F.col("donors") / F.lit(top_fraction_den))
     top = (ranked.join(F.broadcast(sizes.select("cycle", "donors")), "cycle")
            .where(F.col("_pos") <= top_n).groupBy("cycle").agg(F.sum("dollars").alias("_top")))
@@ -438,8 +438,11 @@ def committee_rolling_receipts(current: DataFrame, trailing_days: int = 365) ->
     ending on the month's last day.  Works on daily totals, so a committee
     contributes at most one row per day to each window."""
     dated = current.where(F.col("contribution_date").isNotNull())
+    checkpoint_root(current.sparkSession)
+    # Daily totals feed three branches; they are small (committee x day), so they
+    # are materialized once instead of rescanning the filings for each branch.
     daily = dated.groupBy("committee_name", "contribution_date").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(cents(amount())).alias("_dollars"))
+        F.count(F.lit(1)).alias("_lines"), F.sum(cents(amount())).alias("_dollars")).checkpoint()
     day_no = F.datediff(F.col("_day"), F.lit("1970-01-01"))
     span = daily.groupBy("committee_name").agg(
         F.trunc(F.min("contribution_date"), "month").alias("_first"),

@@ -61,15 +61,16 @@ def match_rate_by_recipe(filings: DataFrame, voters: DataFrame, recipes=tuple(RE
                          state: str = IN_STATE) -> DataFrame:
     """Per recipe: distinct in-state donor keys, distinct voter keys, donor keys
     found among voter keys, and the match rate."""
-    donor_keys = _recipe_keys(filings.where(F.col("donor_state") == state), donor_key, recipes)
-    voter_keys = _recipe_keys(voters, voter_key, recipes)
-    matched = donor_keys.join(voter_keys, ["recipe", "key"], "left_semi")
-    d = donor_keys.groupBy("recipe").agg(F.count(F.lit(1)).alias("donor_keys"))
-    v = voter_keys.groupBy("recipe").agg(F.count(F.lit(1)).alias("voter_keys"))
-    m = matched.groupBy("recipe").agg(F.count(F.lit(1)).alias("matched_keys"))
+    donor_keys = (_recipe_keys(filings.where(F.col("donor_state") == state), donor_key, recipes)
+                  .withColumn("_donor", F.lit(True)))
+    voter_keys = _recipe_keys(voters, voter_key, recipes).withColumn("_voter", F.lit(True))
+    both = donor_keys.join(voter_keys, ["recipe", "key"], "full_outer")
+    counts = both.groupBy("recipe").agg(
+        F.count("_donor").alias("donor_keys"), F.count("_voter").alias("voter_keys"),
+        F.count(F.when(F.col("_donor") & F.col("_voter"), 1)).alias("matched_keys"))
     names = filings.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(r) for r in recipes])).alias("recipe"))
-    out = names.join(d, "recipe", "left").join(v, "recipe", "left").join(m, "recipe", "left")
+    out = names.join(counts, "recipe", "left")
     dk = F.coalesce("donor_keys", F.lit(0)).cast("bigint")
     mk = F.coalesce("matched_keys", F.lit(0)).cast("bigint")
     return out.select("recipe", dk.alias("donor_keys"),
@@ -295,15 +296,14 @@ from l join kept on l.donor_id = kept.donor_id group by 1
 def household_giving(current: DataFrame, voters: DataFrame) -> DataFrame:
     """Per household (street line and ZIP): voters, their distinct keys, and the
     current dollars given under those keys (each line once)."""
-    hh = voters.where(F.col("RESIDENTIAL_ADDRESS1").isNotNull() & F.col("RESIDENTIAL_ZIP").isNotNull()) \
-        .select("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP", voter_key().alias("donor_id"))
-    per_hh = hh.groupBy("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP").agg(
-        F.count(F.lit(1)).alias("voters"), F.countDistinct("donor_id").alias("voter_keys"))
+    hh = (voters.where(F.col("RESIDENTIAL_ADDRESS1").isNotNull() & F.col("RESIDENTIAL_ZIP").isNotNull())
+          .groupBy("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP", voter_key().alias("donor_id"))
+          .agg(F.count(F.lit(1)).alias("_voters")))
     key_dollars = _current_keyed(current).groupBy("donor_id").agg(F.sum(cents(amount())).alias("_d"))
-    hh_keys = hh.where(F.col("donor_id").isNotNull()).distinct()
-    linked = (hh_keys.join(key_dollars, "donor_id")
-              .groupBy("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP").agg(F.sum("_d").alias("_dollars")))
-    out = per_hh.join(linked, ["RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP"], "left")
+    linked = hh.join(key_dollars, "donor_id", "left")
+    out = linked.groupBy("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP").agg(
+        F.sum("_voters").alias("voters"), F.count("donor_id").alias("voter_keys"),
+        F.sum("_d").alias("_dollars"))
     return out.select("RESIDENTIAL_ADDRESS1", "RESIDENTIAL_ZIP", "voters", "voter_keys",
                       F.coalesce(from_cents(F.col("_dollars")), F.lit(0).cast(MONEY)).alias("dollars"))
 
@@ -483,12 +483,15 @@ def fuzzy_donor_voter_linkage(donor_identities: DataFrame, voters: DataFrame,
                                ("_first", "_last", "_zip5", "_city", "_addr", "_house")])
     v = v.select("SOS_VOTERID", *[F.col(c).alias("v" + c) for c in
                                   ("_first", "_last", "_zip5", "_city", "_addr", "_house")])
-    by_address = d.where(F.col("d_house") != "").join(
-        v, (F.col("d_zip5") == F.col("v_zip5")) & (F.col("d_house") == F.col("v_house")))
-    by_name = d.join(v, (F.col("d_zip5") == F.col("v_zip5"))
-                     & (F.soundex("d_last") == F.soundex("v_last"))
-                     & (F.substring("d_first", 1, 1) == F.substring("v_first", 1, 1)))
-    pairs = by_address.unionByName(by_name).dropDuplicates(["donor_id", "SOS_VOTERID"])
+    def blocks(prefix):
+        house = F.when(F.col(f"{prefix}_house") != "",
+                       F.concat(F.lit("A:"), F.col(f"{prefix}_zip5"), F.lit(":"), F.col(f"{prefix}_house")))
+        name = F.concat(F.lit("N:"), F.col(f"{prefix}_zip5"), F.lit(":"), F.soundex(f"{prefix}_last"),
+                        F.lit(":"), F.substring(f"{prefix}_first", 1, 1))
+        return F.explode(F.filter(F.array(house, name), lambda b: b.isNotNull())).alias("_block")
+
+    pairs = (d.select("*", blocks("d")).join(v.select("*", blocks("v")), "_block")
+             .drop("_block").dropDuplicates(["donor_id", "SOS_VOTERID"]))
     score = (0.35 * F.coalesce(_similarity(F.col("d_last"), F.col("v_last")), F.lit(0.0))
              + 0.25 * F.coalesce(_similarity(F.col("d_first"), F.col("v_first")), F.lit(0.0))
              + 0.25 * F.coalesce(_similarity(F.col("d_addr"), F.col("v_addr")), F.lit(0.0))

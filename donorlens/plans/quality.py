@@ -32,29 +32,33 @@ def _checks_frame(counts: DataFrame, names) -> DataFrame:
 
 
 def validate_contribution_filings(filings: DataFrame) -> DataFrame:
-    """One row per check with the number of failing lines (zeros kept)."""
+    """One row per check with the number of failing lines (zeros kept).
+
+    One scan: line checks are counted per (contribution_id, filed_at) -- which
+    also counts the copies of a line, since the table promises lines equal in
+    those two columns are copies -- then per contribution_id (ids filed at two
+    or more times), then over the table."""
     text_year = report_year_text()
-    # Lines equal in (contribution_id, filed_at) are copies of one line (a promise
-    # of the filing system), so copies are counted on those two columns alone.
-    copies = filings.groupBy("contribution_id", "filed_at").agg(F.count(F.lit(1)).alias("_n"))
-    repeated = copies.agg(F.sum(F.col("_n") - 1).alias("repeated_line"))
-    per_id = filings.groupBy("contribution_id").agg(
-        F.countDistinct("filed_at").alias("_filings"), F.count(F.lit(1)).alias("_lines"))
-    amended = per_id.agg(F.sum(F.when(F.col("_filings") >= 2, F.col("_lines"))).alias("amended_id"))
-    line_checks = filings.agg(
-        F.count(F.when(amount().isNull(), 1)).alias("null_amount"),
-        F.count(F.when(amount() <= 0, 1)).alias("nonpositive_amount"),
-        F.count(F.when(F.col("contribution_date").isNull(), 1)).alias("null_date"),
-        F.count(F.when(F.col("report_year").isNull() | ~F.col("report_year").rlike("^[0-9]{4}"), 1))
-        .alias("bad_report_year"),
-        F.count(F.when(F.year("contribution_date").cast("string") != text_year, 1)).alias("year_mismatch"),
-        F.count(F.when(donor_key().isNull(), 1)).alias("null_key"),
-        F.count(F.when(F.col("donor_state") != "OH", 1)).alias("out_of_state"))
-    names = ["null_amount", "nonpositive_amount", "null_date", "bad_report_year", "year_mismatch",
-             "null_key", "out_of_state"]
-    return (_checks_frame(line_checks, names)
-            .unionByName(_checks_frame(repeated.fillna(0), ["repeated_line"]))
-            .unionByName(_checks_frame(amended.fillna(0), ["amended_id"])))
+    line_checks = [
+        ("null_amount", amount().isNull()),
+        ("nonpositive_amount", amount() <= 0),
+        ("null_date", F.col("contribution_date").isNull()),
+        ("bad_report_year", F.col("report_year").isNull() | ~F.col("report_year").rlike("^[0-9]{4}")),
+        ("year_mismatch", F.year("contribution_date").cast("string") != text_year),
+        ("null_key", donor_key().isNull()),
+        ("out_of_state", F.col("donor_state") != "OH"),
+    ]
+    names = [n for n, _ in line_checks]
+    per_line = filings.groupBy("contribution_id", "filed_at").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(F.when(c, 1)).alias(n) for n, c in line_checks])
+    per_id = per_line.groupBy("contribution_id").agg(
+        F.count(F.lit(1)).alias("_filings"), F.sum("_n").alias("_lines"),
+        *[F.sum(n).alias(n) for n in names])
+    totals = per_id.agg(
+        *[F.sum(n).alias(n) for n in names],
+        (F.sum("_lines") - F.sum("_filings")).alias("repeated_line"),
+        F.sum(F.when(F.col("_filings") >= 2, F.col("_lines"))).alias("amended_id"))
+    return _checks_frame(totals.fillna(0), names + ["repeated_line", "amended_id"])
 
 
 VALIDATE_CONTRIBUTION_FILINGS_SQL = f"""
@@ -72,26 +76,28 @@ union all select 'amended_id', coalesce((select sum(nl) from per_id where nf >=
 """
 
 def voter_data_issues(voters: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
-    """One row per voter-file check with the number of failing voters."""
-    key = voter_key()
+    """One row per voter-file check with the number of failing voters, in one scan:
+    row checks are counted per match key, then summed with the shared-key count."""
     dob, age = F.col("DATE_OF_BIRTH"), F.col("AGE")
     completed = (F.year(F.lit(as_of)) - F.year(dob)
                  - F.when((F.month(dob) > as_of.month)
                           | ((F.month(dob) == as_of.month) & (F.dayofmonth(dob) > as_of.day)), 1)
                  .otherwise(0))
-    keyed = voters.select(key.alias("_k"), dob.alias("_dob"), age.alias("_age"),
-                          "RESIDENTIAL_ADDRESS1", completed.alias("_completed"))
-    per_key = keyed.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    shared = per_key.agg(F.sum(F.when(F.col("_n") >= 2, F.col("_n"))).alias("shared_key"))
-    row_checks = keyed.agg(
-        F.count(F.when(F.col("_dob") < F.lit(AGE_REPAIR_CUTOFF), 1)).alias("placeholder_birth_date"),
-        F.count(F.when(F.col("_dob").isNull(), 1)).alias("null_birth_date"),
-        F.count(F.when(F.col("_k").isNull(), 1)).alias("null_key"),
-        F.count(F.when(F.col("RESIDENTIAL_ADDRESS1").isNull(), 1)).alias("null_address"),
-        F.count(F.when(F.col("_age") != F.col("_completed"), 1)).alias("age_mismatch"))
-    names = ["placeholder_birth_date", "null_birth_date", "null_key", "null_address", "age_mismatch"]
-    return (_checks_frame(row_checks, names)
-            .unionByName(_checks_frame(shared.fillna(0), ["shared_key"])))
+    row_checks = [
+        ("placeholder_birth_date", dob < F.lit(AGE_REPAIR_CUTOFF)),
+        ("null_birth_date", dob.isNull()),
+        ("null_address", F.col("RESIDENTIAL_ADDRESS1").isNull()),
+        ("age_mismatch", age != completed),
+    ]
+    per_key = voters.groupBy(voter_key().alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(F.when(c, 1)).alias(n) for n, c in row_checks])
+    totals = per_key.agg(
+        *[F.sum(n).alias(n) for n, _ in row_checks[:2]],
+        F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("null_key"),
+        F.sum(F.when(F.col("_k").isNotNull() & (F.col("_n") >= 2), F.col("_n"))).alias("shared_key"),
+        *[F.sum(n).alias(n) for n, _ in row_checks[2:]])
+    return _checks_frame(totals.fillna(0), ["placeholder_birth_date", "null_birth_date", "null_key",
+                                            "shared_key", "null_address", "age_mismatch"])
 
 
 VOTER_DATA_ISSUES_SQL = f"""
