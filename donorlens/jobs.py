@@ -11,8 +11,16 @@ from donorlens.plans import (approx, builds, giving, linkage, model, occupations
 from donorlens.session import checkpoint_root, run_folder
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore
-from donorlens.streaming import filings as streaming
 from donorlens.sources.tables import Tables
+from donorlens.streaming import filings as streaming
+
+
+def _donors(t: Tables) -> DataFrame:
+    return builds.donors(builds.donor_profile(t.filings), t.rule_list)
+
+
+def _elections_candidates(t: Tables) -> DataFrame:
+    return builds.elections_candidates(t.filings, builds.elections(t.calendar))
 
 
 def build_elections(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +28,7 @@ def build_elections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_elections_candidates(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return builds.elections_candidates(t.filings, builds.elections(t.calendar))
+    return _elections_candidates(Tables(spark, root))
 
 
 def build_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +37,7 @@ def build_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def build_contributions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.contributions(t.filings, build_elections_candidates(spark, root))
+    return builds.contributions(t.filings, _elections_candidates(t))
 
 
 def build_voterfiles(spark: SparkSession, root: str) -> DataFrame:
@@ -43,25 +50,26 @@ def build_donor_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def build_donor_professions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.donor_professions(builds.donor_profile(t.filings), t.rules)
+    return builds.donor_professions(builds.donor_profile(t.filings), t.rule_list)
 
 
 def build_donors(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return builds.donors(builds.donor_profile(t.filings), t.rules)
+    return _donors(Tables(spark, root))
 
 
 def build_donor_careers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.donor_careers(build_donors(spark, root), t.rules)
+    return builds.donor_careers(_donors(t), t.rule_list)
 
 
 def build_targeting_model_data(spark: SparkSession, root: str) -> DataFrame:
-    return builds.targeting_model_data(build_voterfiles(spark, root), build_donors(spark, root))
+    t = Tables(spark, root)
+    return builds.targeting_model_data(builds.voterfiles(t.voters), _donors(t))
 
 
 def build_targeting_model_input(spark: SparkSession, root: str) -> DataFrame:
-    return builds.targeting_model_input(build_voterfiles(spark, root), build_donors(spark, root))
+    t = Tables(spark, root)
+    return builds.targeting_model_input(builds.voterfiles(t.voters), _donors(t))
 
 
 def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -70,10 +78,10 @@ def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
     recomputed; the donors are read once, with careers taken from the rules."""
     t = Tables(spark, root)
     checkpoint_root(spark)
-    ec = build_elections_candidates(spark, root).checkpoint()
+    ec = _elections_candidates(t).checkpoint()
     return builds.contribution_extract(
-        builds.contributions(t.filings, ec), build_donors(spark, root), None,
-        ec, build_voterfiles(spark, root), t.zip_county, rules=t.rules)
+        builds.contributions(t.filings, ec), _donors(t), None,
+        ec, builds.voterfiles(t.voters), t.zip_county, rules=t.rule_list)
 
 
 # ------------------------------------------------------------ current lines
@@ -230,23 +238,23 @@ def zip_giving_per_voter(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- occupations
 def classify_occupations_first_match(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return occupations.classify_occupations_first_match(t.filings, t.rules)
+    return occupations.classify_occupations_first_match(t.filings, t.rule_list)
 
 
 def classify_occupations_all_matches(spark: SparkSession, root: str) -> DataFrame:
-    return occupations.classify_occupations_all_matches(_current(spark, root), Tables(spark, root).rules)
+    return occupations.classify_occupations_all_matches(_current(spark, root), Tables(spark, root).rule_list)
 
 
 def career_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return occupations.career_rule_coverage(_current(spark, root), Tables(spark, root).rules)
+    return occupations.career_rule_coverage(_current(spark, root), Tables(spark, root).rule_list)
 
 
 def unclassified_occupations(spark: SparkSession, root: str) -> DataFrame:
-    return occupations.unclassified_occupations(_current(spark, root), Tables(spark, root).rules)
+    return occupations.unclassified_occupations(_current(spark, root), Tables(spark, root).rule_list)
 
 
 def giving_by_profession(spark: SparkSession, root: str) -> DataFrame:
-    return occupations.giving_by_profession(_current(spark, root), Tables(spark, root).rules)
+    return occupations.giving_by_profession(_current(spark, root), Tables(spark, root).rule_list)
 
 
 def approx_top_occupations(spark: SparkSession, root: str) -> DataFrame:

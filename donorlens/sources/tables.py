@@ -65,3 +65,9 @@ class Tables:
     @cached_property
     def rules(self) -> DataFrame:
         return read_table(self.spark, self.root, "career_rules")
+
+    @cached_property
+    def rule_list(self):
+        """The career rules, read once (with a size check) in rule_no order."""
+        from donorlens.functions.rules import load_rules
+        return load_rules(self.rules)
