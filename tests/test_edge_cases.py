@@ -204,3 +204,44 @@ def test_extract_counties_double_and_leading_zero_zip(spark, scratch):
     assert all(x["donor_age"] == 41 for x in one_rows)
     zoe = [x for x in out if x["contribution_id"] == 2]
     assert len(zoe) == 1 and zoe[0]["fip_countyname"] is None
+
+
+def test_fact_table_with_initial_key_leaves_extract_donor_columns_empty(spark):
+    f = filings(spark, [filing(contribution_id=1)])
+    cal = calendar(spark, [{"election_id": "E2", "seat": "HOUSE", "district": 1, "year": 2018,
+                            "running_years": "2017 2018"}])
+    r = rules(spark, CAREERS)
+    ec = builds.elections_candidates(f, builds.elections(cal))
+    donors = builds.donors(builds.donor_profile(f), r)
+    vf = builds.voterfiles(voters(spark, [voter()]))
+    zc = spark.createDataFrame([(43004, "OH", "A", 39001)],
+                               "zip bigint, state string, COUNTYNAME string, STCOUNTYFP bigint")
+    facts = builds.contributions(f, ec, recipe="initial")
+    row = one(builds.contribution_extract(facts, donors, builds.donor_careers(donors, r), ec, vf, zc))
+    assert row["donor_id"] == "AWALKER43004COLU12"
+    assert (row["donor_state"], row["donor_zip"], row["donor_career"], row["donor_age"],
+            row["fip_countyname"]) == (None, None, None, None, None)
+
+
+def test_extract_career_is_greatest_label(spark):
+    f = filings(spark, [filing(contribution_id=1, donor_occupation="LAW PROFESSOR")])
+    cal = calendar(spark, [{"election_id": "E2", "seat": "HOUSE", "district": 1, "year": 2018,
+                            "running_years": "2017 2018"}])
+    r = rules(spark, CAREERS)
+    ec = builds.elections_candidates(f, builds.elections(cal))
+    donors = builds.donors(builds.donor_profile(f), r)
+    vf = builds.voterfiles(voters(spark, [voter()]))
+    zc = spark.createDataFrame([(1, "OH", "A", 39001)],
+                               "zip bigint, state string, COUNTYNAME string, STCOUNTYFP bigint")
+    facts = builds.contributions(f, ec)
+    via_table = one(builds.contribution_extract(facts, donors, builds.donor_careers(donors, r), ec, vf, zc))
+    via_rules = one(builds.contribution_extract(facts, donors, None, ec, vf, zc, rules=r))
+    assert via_table["donor_career"] == via_rules["donor_career"] == "Legal"
+
+
+def test_recipes_disagree_on_city_prefix(spark):
+    from donorlens.plans import linkage
+    f = filings(spark, [filing(donor_city="CANTON")])
+    v = voters(spark, [voter(RESIDENTIAL_CITY="CLEVELAND")])
+    rates = {r.recipe: r.matched_keys for r in linkage.match_rate_by_recipe(f, v).collect()}
+    assert rates == {"standard": 1, "qa": 0, "initial": 0}
