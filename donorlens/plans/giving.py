@@ -219,7 +219,8 @@ def candidate_receipts(current_contributions: DataFrame) -> DataFrame:
         F.col("candidate_id").isNotNull() & F.col("election_id").isNotNull())
     return rows.groupBy("candidate_id", "election_id").agg(
         sum_money(amount()).alias("dollars"), F.count(F.lit(1)).alias("gifts"),
-        F.countDistinct("donor_id").alias("donors"), ratio(F.sum(cents(amount())), F.count(amount()) * 100).alias("avg_gift"))
+        F.countDistinct("donor_id").alias("donors"),
+        ratio(F.sum(cents(amount())), F.count(amount()) * 100).alias("avg_gift"))
 
 
 def _current_contributions_sql() -> str:

@@ -60,7 +60,8 @@ def check_voter_file(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("null_voter_id", F.col("SOS_VOTERID").isNull()),
         ("repeated_voter_id", F.col("_repeated")),
     ])
-    return accepted.drop("_repeated").select(*df.columns), rejected.drop("_repeated").select(*df.columns, REASON)
+    return (accepted.drop("_repeated").select(*df.columns),
+            rejected.drop("_repeated").select(*df.columns, REASON))
 
 
 def check_election_sheet(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +77,8 @@ def check_election_sheet(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("missing_district", F.col("seat").isin(*DISTRICT_SEATS) & F.col("district").isNull()),
         ("repeated_election_id", F.col("_repeated")),
     ])
-    return accepted.drop("_repeated").select(*df.columns), rejected.drop("_repeated").select(*df.columns, REASON)
+    return (accepted.drop("_repeated").select(*df.columns),
+            rejected.drop("_repeated").select(*df.columns, REASON))
 
 
 CHECKS = {
