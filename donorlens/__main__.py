@@ -12,12 +12,19 @@ import argparse
 import inspect
 
 from donorlens import jobs
+from donorlens.plans import blocks
 from donorlens.session import build_session
 
+MODULES = (jobs, blocks)
+
+
+def job_functions() -> dict:
+    return {n: f for m in MODULES for n, f in inspect.getmembers(m, inspect.isfunction)
+            if f.__module__ == m.__name__ and not n.startswith("_")}
+
 
 def job_names() -> list[str]:
-    return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-                  if f.__module__ == jobs.__name__ and not n.startswith("_"))
+    return sorted(job_functions())
 
 
 def main(argv=None) -> None:
@@ -28,7 +35,7 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = build_session()
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
+    df = job_functions()[args.job](spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
