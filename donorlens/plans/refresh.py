@@ -59,9 +59,9 @@ class DonorRefresher:
     """Keeps the donors table equal to ``builds.donors`` over every line received,
     recomputing only donor keys that appear in a new batch.
 
-    Received lines are kept in ``donor_lines``, partitioned by batch; each batch
-    rewrites its own partition, then the donors table is rewritten with the
-    touched keys replaced.  Both writes are tagged with the batch id.
+    Received lines are kept in ``donor_lines``, one part per batch; then the
+    donors table is rewritten with the touched keys replaced.  Both writes are
+    tagged with the batch id, so a rerun skips what is already complete.
     """
 
     LINES, DONORS = "donor_lines", "donors"
@@ -73,11 +73,9 @@ class DonorRefresher:
         store = self.store
         if store.has_tag(self.DONORS, batch_id):
             return store.read(self.DONORS)
-        lines_root = f"{store.root}/{self.LINES}"
-        (batch.withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(lines_root))
-        all_lines = store.spark.read.parquet(lines_root).drop("batch")
+        if not store.has_part(self.LINES, batch_id):
+            store.write_part(self.LINES, batch_id, batch, batch_id)
+        all_lines = store.read_parts(self.LINES)
         touched = batch.select(donor_key().alias("donor_id")).where(
             F.col("donor_id").isNotNull()).distinct()
         lines = (all_lines.withColumn("_k", donor_key())

@@ -69,3 +69,27 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+    # ------------------------------------------------ tables made of parts
+    def write_part(self, name: str, part: str, df: DataFrame, tag: str = "w") -> str:
+        """Write one part (for example one arrival batch) of a multi-part table as a
+        new complete version of that part; earlier attempts are left in place."""
+        return self.write(f"{name}/{part}", df, tag)
+
+    def has_part(self, name: str, part: str) -> bool:
+        return self.exists(f"{name}/{part}")
+
+    def part_paths(self, name: str, exclude: str | None = None) -> list[str]:
+        """Newest complete version of every part of ``name``."""
+        paths = []
+        for part in self._list(f"{self.root}/{name}"):
+            if part != exclude:
+                path = self.current_path(f"{name}/{part}")
+                if path:
+                    paths.append(path)
+        return paths
+
+    def read_parts(self, name: str, exclude: str | None = None) -> DataFrame | None:
+        """All parts of ``name`` as one frame, or None when there are none."""
+        paths = self.part_paths(name, exclude)
+        return self.spark.read.parquet(*paths) if paths else None

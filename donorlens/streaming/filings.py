@@ -104,7 +104,7 @@ def new_donor_alerts(stream: DataFrame, store: TableStore, checkpoint: str,
                      available_now: bool = True):
     """Per donor key, its earliest-filed line and distinct line count (table
     ``new_donors``), plus one alert per key the first time it is seen (table
-    ``new_donor_alerts``, partitioned by micro-batch)."""
+    ``new_donor_alerts``, one part per micro-batch)."""
     amount = F.col("contribution_amount")
     first = F.struct(F.col("filed_at").alias("first_filed_at"), "contribution_id",
                      amount.isNull().alias("_null_amount"), amount.alias("contribution_amount"),
@@ -112,22 +112,15 @@ def new_donor_alerts(stream: DataFrame, store: TableStore, checkpoint: str,
     per_key = (stream.dropDuplicates(LINE_KEYS)
                .withColumn("donor_id", donor_key()).where(F.col("donor_id").isNotNull())
                .groupBy("donor_id").agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("lines")))
-    alerts_root = f"{store.root}/new_donor_alerts"
-
     def sink(batch: DataFrame, batch_id: int):
         rows = batch.select("donor_id", "_first.first_filed_at", "_first.contribution_id",
                             "_first.committee_name", "_first.contribution_amount", "lines")
-        seen = None
-        try:
-            seen = (store.spark.read.parquet(alerts_root)
-                    .where(F.col("batch") != batch_id).select("donor_id"))
-        except Exception:
-            seen = None
-        fresh = rows if seen is None else rows.join(seen, "donor_id", "left_anti")
-        (fresh.withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(alerts_root))
-        _merge_rows(store, "new_donors", rows, ["donor_id"], f"b{batch_id}")
+        part = f"b{batch_id}"
+        if not store.has_part("new_donor_alerts", part):
+            seen = store.read_parts("new_donor_alerts", exclude=part)
+            fresh = rows if seen is None else rows.join(seen.select("donor_id"), "donor_id", "left_anti")
+            store.write_part("new_donor_alerts", part, fresh, part)
+        _merge_rows(store, "new_donors", rows, ["donor_id"], part)
 
     return _run(per_key.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -136,26 +129,22 @@ class RunningTotals:
     """Per-donor totals over current lines, where an amendment (same id, later
     filed_at) replaces its earlier version and may move the id to another key.
 
-    Received lines are kept in ``received`` partitioned by micro-batch (each
-    batch rewrites only its own partition).  For a batch, the touched keys are
-    the keys of its lines and of every stored version of the same ids; only
-    those keys are recomputed, and the ``donor_totals`` table is rewritten with
-    them replaced, as a version tagged with the batch id.
+    Received lines are kept in ``received``, one part per micro-batch.  For a
+    batch, the touched keys are the keys of its lines and of every stored version
+    of the same ids; only those keys are recomputed, and the ``donor_totals``
+    table is rewritten with them replaced, as a version tagged with the batch id.
     """
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.received = f"{store.root}/received"
 
     def apply(self, batch: DataFrame, batch_id) -> None:
         store, tag = self.store, f"b{batch_id}"
         if store.has_tag("donor_totals", tag):
             return
-        (batch.select(*[c for c in batch.columns]).withColumn("batch", F.lit(str(batch_id)))
-         
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.received))
-        lines = store.spark.read.parquet(self.received).drop("batch").withColumn("donor_id", donor_key())
+        if not store.has_part("received", tag):
+            store.write_part("received", tag, batch, tag)
+        lines = store.read_parts("received").withColumn("donor_id", donor_key())
         ids = batch.select("contribution_id").distinct()
         touched = (lines.join(ids, "contribution_id", "left_semi").select("donor_id")
                    .where(F.col("donor_id").isNotNull()).distinct())

@@ -77,7 +77,7 @@ def test_new_donor_alerts_once_per_key(spark, landing, scratch):
     run_twice(spark, landing, lambda s: streaming.new_donor_alerts(s, store, ckpt))
     got = compare.spark_rows(store.read("new_donors"))
     assert got == oracle(landing, streaming.STREAM_NEW_DONOR_ALERTS_SQL)
-    alerts = spark.read.parquet(os.path.join(store.root, "new_donor_alerts"))
+    alerts = store.read_parts("new_donor_alerts")
     assert alerts.count() == alerts.select("donor_id").distinct().count() == len(got)
 
 
