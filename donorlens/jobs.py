@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from donorlens.operators.latest import current_lines
 from donorlens.plans import (approx, builds, giving, linkage, model, occupations, quality, refresh,
                              voters)
-from donorlens.session import checkpoint_root, run_folder
+from donorlens.session import materialize, run_folder
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore
 from donorlens.sources.tables import Tables
@@ -74,11 +74,10 @@ def build_targeting_model_input(spark: SparkSession, root: str) -> DataFrame:
 
 def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
     """The extract from raw tables.  The candidacy assignments feed two joins with
-    different columns, so they are materialized once (checkpointed) rather than
+    different columns, so they are materialized once (written and read back) rather than
     recomputed; the donors are read once, with careers taken from the rules."""
     t = Tables(spark, root)
-    checkpoint_root(spark)
-    ec = _elections_candidates(t).checkpoint()
+    ec = materialize(_elections_candidates(t), "elections_candidates")
     return builds.contribution_extract(
         builds.contributions(t.filings, ec), _donors(t), None,
         ec, builds.voterfiles(t.voters), t.zip_county, rules=t.rule_list)

@@ -12,7 +12,8 @@ key, each round works on the (item, key) edges only:
 
 Labels only decrease and always name an item of the same component, so at
 the fixed point every item is labelled with its component's smallest id.
-Each round's labels are checkpointed to cut the lineage of the loop.
+Each round's labels are written once to the shared checkpoint folder and read
+back, which cuts the lineage of the loop.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorlens.session import checkpoint_root
+from donorlens.session import materialize
 
 MAX_ROUNDS = 200
 
@@ -33,19 +34,19 @@ def connected_components(items: DataFrame, edges: DataFrame, item: str = "item",
     rows, NULL keys ignored.  Items without keys are their own component.
     Raises if the labels have not settled after ``max_rounds`` rounds.
     """
-    checkpoint_root(items.sparkSession)
-    e = (edges.select(F.col(item).alias("i"), F.col(key).alias("k"))
-         .where(F.col("k").isNotNull()).distinct().checkpoint())
-    label = items.select(F.col(item).alias("i")).distinct().withColumn("l", F.col("i")).checkpoint()
+    e = materialize(edges.select(F.col(item).alias("i"), F.col(key).alias("k"))
+                    .where(F.col("k").isNotNull()).distinct(), "edges")
+    label = materialize(items.select(F.col(item).alias("i")).distinct().withColumn("l", F.col("i")),
+                        "labels")
     for _ in range(max_rounds):
         key_min = e.join(label, "i").groupBy("k").agg(F.min("l").alias("m"))
         item_min = e.join(key_min, "k").groupBy("i").agg(F.min("m").alias("m"))
         hooked = (label.join(item_min, "i", "left")
                   .select("i", F.col("l").alias("old"), F.least("l", F.coalesce("m", "l")).alias("l")))
         parent = hooked.select(F.col("i").alias("l"), F.col("l").alias("p"))
-        jumped = (hooked.join(parent, "l", "left")
-                  .select("i", "old", F.least("l", F.coalesce("p", "l")).alias("l"))
-                  .checkpoint())
+        jumped = materialize(hooked.join(parent, "l", "left")
+                             .select("i", "old", F.least("l", F.coalesce("p", "l")).alias("l")),
+                             "labels")
         changed = jumped.where(F.col("l") != F.col("old")).limit(1).count()
         label = jumped.drop("old")
         if changed == 0:

@@ -5,8 +5,8 @@ row of a group to one task.  Here the rows are range-sorted by (g, v desc)
 across all partitions instead; a small table of per-partition row counts
 for each group (partitions x groups rows) gives every partition the number
 of rows of its group that sort before it, and each row's position is that
-offset plus its position inside the partition.  The sorted rows are
-checkpointed, so the positions cannot change if a stage is recomputed.
+offset plus its position inside the partition.  The sorted rows are written
+once and read back, so the positions cannot change if a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from donorlens.session import checkpoint_root
+from donorlens.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -22,12 +22,10 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33
 def positions_in_groups(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row within its ``group``
     under ``order`` (ties broken by that order only, like ``row_number``)."""
-    checkpoint_root(df.sparkSession)
-    sorted_rows = (df.orderBy(F.col(group), *order)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_idx", F.monotonically_increasing_id()
-                               .bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-                   .checkpoint())
+    sorted_rows = materialize(df.orderBy(F.col(group), *order)
+                              .withColumn("_pid", F.spark_partition_id())
+                              .withColumn("_idx", F.monotonically_increasing_id()
+                                          .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))), "ranked")
     counts = sorted_rows.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"),
                                                     F.min("_idx").alias("_first"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.ranking import positions_in_groups
 from donorlens.operators.giving import MONEY, category_breakdown, keyed_lines
 from donorlens.plans import builds
-from donorlens.session import checkpoint_root
+from donorlens.session import materialize
 
 SMALL_GIFT_LIMIT = 200
 
@@ -439,11 +439,10 @@ def committee_rolling_receipts(current: DataFrame, trailing_days: int = 365) ->
     ending on the month's last day.  Works on daily totals, so a committee
     contributes at most one row per day to each window."""
     dated = current.where(F.col("contribution_date").isNotNull())
-    checkpoint_root(current.sparkSession)
     # Daily totals feed three branches; they are small (committee x day), so they
     # are materialized once instead of rescanning the filings for each branch.
-    daily = dated.groupBy("committee_name", "contribution_date").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(cents(amount())).alias("_dollars")).checkpoint()
+    daily = materialize(dated.groupBy("committee_name", "contribution_date").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(cents(amount())).alias("_dollars")), "daily")
     day_no = F.datediff(F.col("_day"), F.lit("1970-01-01"))
     span = daily.groupBy("committee_name").agg(
         F.trunc(F.min("contribution_date"), "month").alias("_first"),

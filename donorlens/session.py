@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "donorlens", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it
+    back, cutting its lineage.  Unlike ``DataFrame.checkpoint()`` on an uncached
+    frame, the plan runs once, not once to count and again to write."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "donorlens", "materialized", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
