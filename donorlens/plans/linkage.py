@@ -463,6 +463,50 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein(a, b) / longest)
 
 
+IDENTITY_FIELDS = ("_first", "_last", "_zip5", "_city", "_addr", "_house")
+
+
+def fuzzy_identities(donor_identities: DataFrame, voters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Normalized donor and voter identities (prefixed ``d_`` and ``v_``); rows
+    without ZIP or last name cannot be linked and are left out."""
+    d = _identities(donor_identities, "donor_first_name", "donor_last_name", "donor_zip",
+                    "donor_city", "donor_original_address")
+    v = _identities(voters, "FIRST_NAME", "LAST_NAME", "RESIDENTIAL_ZIP", "RESIDENTIAL_CITY",
+                    "RESIDENTIAL_ADDRESS1")
+    usable = F.col("_zip5").isNotNull() & F.col("_last").isNotNull()
+    d = d.where(usable).select("donor_id", *[F.col(c).alias("d" + c) for c in IDENTITY_FIELDS])
+    v = v.where(usable).select("SOS_VOTERID", *[F.col(c).alias("v" + c) for c in IDENTITY_FIELDS])
+    return d, v
+
+
+def fuzzy_score() -> Column:
+    """Weighted field similarity of a donor-voter pair, in [0, 1]."""
+    return (0.35 * F.coalesce(_similarity(F.col("d_last"), F.col("v_last")), F.lit(0.0))
+            + 0.25 * F.coalesce(_similarity(F.col("d_first"), F.col("v_first")), F.lit(0.0))
+            + 0.25 * F.coalesce(_similarity(F.col("d_addr"), F.col("v_addr")), F.lit(0.0))
+            + 0.15 * F.coalesce(_similarity(F.col("d_city"), F.col("v_city")), F.lit(0.0)))
+
+
+def _blocks(prefix: str) -> Column:
+    """Blocking keys of an identity: ZIP5 and house number; ZIP5, last-name sound
+    code and first initial."""
+    house = F.when(F.col(f"{prefix}_house") != "",
+                   F.concat(F.lit("A:"), F.col(f"{prefix}_zip5"), F.lit(":"), F.col(f"{prefix}_house")))
+    name = F.concat(F.lit("N:"), F.col(f"{prefix}_zip5"), F.lit(":"), F.soundex(f"{prefix}_last"),
+                    F.lit(":"), F.substring(f"{prefix}_first", 1, 1))
+    return F.explode(F.filter(F.array(house, name), lambda b: b.isNotNull())).alias("_block")
+
+
+def best_links(pairs: DataFrame, threshold: float = None) -> DataFrame:
+    """The best-scoring voter per donor among scored pairs, at or above ``threshold``
+    (ties to the smaller voter id)."""
+    threshold = LINK_THRESHOLD if threshold is None else threshold
+    scored = pairs.select("donor_id", "SOS_VOTERID", fuzzy_score().alias("score")).where(
+        F.col("score") >= threshold)
+    best = first_per_key(scored, "donor_id", [F.col("score").desc(), F.col("SOS_VOTERID").asc()])
+    return best.select("donor_id", "SOS_VOTERID", F.round("score", 4).alias("score"))
+
+
 def fuzzy_donor_voter_linkage(donor_identities: DataFrame, voters: DataFrame,
                               threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Link each donor key to its most similar voter, tolerating nicknames,
@@ -474,30 +518,7 @@ def fuzzy_donor_voter_linkage(donor_identities: DataFrame, voters: DataFrame,
     (last name 0.35, first name 0.25, street line 0.25, city 0.15), and the best
     voter at or above ``threshold`` is kept (ties to the smaller voter id).
     """
-    d = _identities(donor_identities, "donor_first_name", "donor_last_name", "donor_zip",
-                    "donor_city", "donor_original_address").where(
-        F.col("_zip5").isNotNull() & F.col("_last").isNotNull())
-    v = _identities(voters, "FIRST_NAME", "LAST_NAME", "RESIDENTIAL_ZIP", "RESIDENTIAL_CITY",
-                    "RESIDENTIAL_ADDRESS1").where(F.col("_zip5").isNotNull() & F.col("_last").isNotNull())
-    d = d.select("donor_id", *[F.col(c).alias("d" + c) for c in
-                               ("_first", "_last", "_zip5", "_city", "_addr", "_house")])
-    v = v.select("SOS_VOTERID", *[F.col(c).alias("v" + c) for c in
-                                  ("_first", "_last", "_zip5", "_city", "_addr", "_house")])
-    def blocks(prefix):
-        house = F.when(F.col(f"{prefix}_house") != "",
-                       F.concat(F.lit("A:"), F.col(f"{prefix}_zip5"), F.lit(":"), F.col(f"{prefix}_house")))
-        name = F.concat(F.lit("N:"), F.col(f"{prefix}_zip5"), F.lit(":"), F.soundex(f"{prefix}_last"),
-                        F.lit(":"), F.substring(f"{prefix}_first", 1, 1))
-        return F.explode(F.filter(F.array(house, name), lambda b: b.isNotNull())).alias("_block")
-
-    pairs = (d.select("*", blocks("d")).join(v.select("*", blocks("v")), "_block")
+    d, v = fuzzy_identities(donor_identities, voters)
+    pairs = (d.select("*", _blocks("d")).join(v.select("*", _blocks("v")), "_block")
              .drop("_block").dropDuplicates(["donor_id", "SOS_VOTERID"]))
-    score = (0.35 * F.coalesce(_similarity(F.col("d_last"), F.col("v_last")), F.lit(0.0))
-             + 0.25 * F.coalesce(_similarity(F.col("d_first"), F.col("v_first")), F.lit(0.0))
-             + 0.25 * F.coalesce(_similarity(F.col("d_addr"), F.col("v_addr")), F.lit(0.0))
-             + 0.15 * F.coalesce(_similarity(F.col("d_city"), F.col("v_city")), F.lit(0.0)))
-    scored = pairs.select("donor_id", "SOS_VOTERID", score.alias("score")).where(
-        F.col("score") >= threshold)
-    best = first_per_key(scored, "donor_id",
-                         [F.col("score").desc(), F.col("SOS_VOTERID").asc()])
-    return best.select("donor_id", "SOS_VOTERID", F.round("score", 4).alias("score"))
+    return best_links(pairs, threshold)

@@ -128,3 +128,18 @@ def test_propensity_model_beats_chance_on_holdout(spark):
     assert scores.count() == table.count()
     assert scores.where("score < 0 or score > 1").count() == 0
     assert auc > 0.55
+
+
+def test_fuzzy_blocking_against_all_pairs(spark):
+    """Blocked linkage against scoring every donor-voter pair of the smallest tables."""
+    t = Tables(spark, data_dir("sf0.001"))
+    ids = builds.latest_attributes(t.filings.withColumn("donor_id", donor_key()))
+    blocked = {r.donor_id: (r.SOS_VOTERID, r.score)
+               for r in linkage.fuzzy_donor_voter_linkage(ids, t.voters).collect()}
+    d, v = linkage.fuzzy_identities(ids, t.voters)
+    brute = {r.donor_id: (r.SOS_VOTERID, r.score)
+             for r in linkage.best_links(d.crossJoin(v)).collect()}
+    assert set(blocked) <= set(brute)
+    same = sum(1 for k, got in blocked.items() if got == brute[k])
+    assert same == len(blocked)
+    assert len(blocked) >= 0.9 * len(brute), (len(blocked), len(brute))
