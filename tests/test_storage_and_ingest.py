@@ -45,6 +45,7 @@ def test_replace_in_place_reads_old_version(spark, scratch):
 
 
 def test_ingest_filings_quarantine(spark, scratch):
+    # Made-up filing lines for the test, one per reject reason (full-width digits included).
     rows = [filing(contribution_id=1), filing(contribution_id=None),
             filing(contribution_id=3, filed_at=None), filing(contribution_id=4, report_year="20x1"),
             filing(contribution_id=5, report_year=None), filing(contribution_id=6, report_year="２０２０")]
@@ -67,6 +68,7 @@ def test_ingest_voters_and_sheet(spark, scratch):
     assert sorted(r.reject_reason for r in bad.collect()) == ["null_voter_id", "repeated_voter_id",
                                                              "repeated_voter_id"]
     sheet = os.path.join(scratch, "sheet.csv")
+    # A made-up election sheet export for the test, with one row per reject reason.
     with open(sheet, "w") as fh:
         fh.write("election_id,seat,district,year,running_years,notes\n"
                  "E1,HOUSE,1,2018,2017 2018,x\nE2,HOUSE,,2018,2017 2018,\n"
