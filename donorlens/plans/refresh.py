@@ -152,3 +152,24 @@ def refresh_all_tables(spark: SparkSession, root: str, store: TableStore,
             store.write(name, steps[name](), tag)
         counts.append((name, store.read(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"select '{name}' as table_name, count(*) as row_count from ({sql})"
+
+
+# Reference SQL (DuckDB): the row count each build gives over the raw tables.
+REFRESH_ALL_TABLES_SQL = " union all ".join(_count_sql(n, s) for n, s in [
+    ("build_elections", builds.ELECTIONS_SQL),
+    ("build_elections_candidates", builds.ELECTIONS_CANDIDATES_SQL),
+    ("build_candidates", builds.CANDIDATES_SQL),
+    ("build_contributions", builds.CONTRIBUTIONS_SQL),
+    ("build_voterfiles", builds.VOTERFILES_SQL),
+    ("build_donor_profile", builds.DONOR_PROFILE_SQL),
+    ("build_donor_professions", builds.DONOR_PROFESSIONS_SQL),
+    ("build_donors", builds.DONORS_SQL),
+    ("build_donor_careers", builds.DONOR_CAREERS_SQL),
+    ("build_targeting_model_data", builds.TARGETING_MODEL_DATA_SQL),
+    ("build_targeting_model_input", builds.TARGETING_MODEL_INPUT_SQL),
+    ("build_contribution_extract", builds.CONTRIBUTION_EXTRACT_SQL),
+])

@@ -100,3 +100,25 @@ def ingest(spark: SparkSession, path: str, table: str, store: TableStore,
     if not store.has_tag(table, tag):
         store.write(table, accepted, tag)
     return store.read(table)
+
+
+# Reference SQL (DuckDB) for the accepted rows of each delivery.
+ACCEPTED_FILINGS_SQL = """
+select * from contribution_filings
+where contribution_id is not null and filed_at is not null
+  and (report_year is null or regexp_matches(report_year, '^[0-9]{4}'))
+"""
+
+ACCEPTED_VOTERS_SQL = """
+select * from voter_registrations
+where SOS_VOTERID is not null
+  and SOS_VOTERID in (select SOS_VOTERID from voter_registrations group by 1 having count(*) = 1)
+"""
+
+ACCEPTED_ELECTIONS_SQL = """
+select * from election_calendar
+where election_id is not null and seat is not null and year is not null
+  and year between 1990 and 2100
+  and not (seat in ('HOUSE', 'SENATE') and district is null)
+  and election_id in (select election_id from election_calendar group by 1 having count(*) = 1)
+"""
