@@ -30,6 +30,7 @@ def positions_in_groups(df: DataFrame, group: str, order: list[Column], name: st
                                                     F.min("_idx").alias("_first"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # offsets has at most (sort partitions x groups) rows, whatever the data size.
     joined = sorted_rows.join(F.broadcast(offsets.select("_pid", group, "_offset", "_first")),
                               ["_pid", group])
     pos = F.col("_offset") + F.col("_idx") - F.col("_first") + 1

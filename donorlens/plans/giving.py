@@ -415,6 +415,7 @@ def donor_concentration(current: DataFrame, top_fraction_den: int = 100) -> Data
     ranked = positions_in_groups(kc, "cycle", [F.col("dollars").desc(), F.col("donor_id")], "_pos")
     sizes = ranked.groupBy("cycle").agg(F.count(F.lit(1)).alias("donors"), F.sum("dollars").alias("_all"))
     top_n = F.ceil(F.col("donors") / F.lit(top_fraction_den))
+    # sizes has one row per cycle (eleven at most).
     top = (ranked.join(F.broadcast(sizes.select("cycle", "donors")), "cycle")
            .where(F.col("_pos") <= top_n).groupBy("cycle").agg(F.sum("dollars").alias("_top")))
     out = sizes.join(top, "cycle", "left")
