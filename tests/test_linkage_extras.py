@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from donorlens.functions.keys import RECIPES, donor_key
-from donorlens.operators.components import connected_components
+from donorlens.operators import components
 from donorlens.operators.latest import current_lines
 from donorlens.plans import approx, builds, linkage, model
 from donorlens.sources.tables import Tables
@@ -50,14 +50,23 @@ def test_entity_resolution_matches_union_find(spark):
     assert got == want
 
 
-def test_components_on_a_long_chain(spark):
-    n = 40
-    items = spark.range(n).withColumnRenamed("id", "item")
-    edges = spark.createDataFrame([(i, f"k{i // 2}" if i % 2 == 0 else f"k{(i - 1) // 2}")
-                                   for i in range(n)] + [(i, f"j{(i + 1) // 2}") for i in range(1, n)],
-                                  "item long, key string")
-    got = {r.item: r.component for r in connected_components(items, edges).collect()}
-    assert set(got.values()) == {0}
+def test_components_of_a_long_chain_settle_in_few_passes(spark, monkeypatch):
+    """A chain of 2,000 items whose two smallest ids sit at opposite ends."""
+    n, passes = 2000, []
+    write = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, label: (passes.append(label), write(df, label))[1])
+    chain = [0, *range(2, n), 1]
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+    got = {r.node: r.component for r in components.linked_components(links).collect()}
+    assert got == dict.fromkeys(range(n), 0)
+    assert passes.count("picks") < 30
+
+
+def test_components_ignore_loops_repeats_and_nulls(spark):
+    links = spark.createDataFrame([(5, 5), (7, 8), (8, 7), (8, 9), (9, 8), (None, 7), (3, None)], "a long, b long")
+    got = {r.node: r.component for r in components.linked_components(links).collect()}
+    assert got == {7: 7, 8: 7, 9: 7}
+    assert components.linked_components(links.where("a > 100")).count() == 0
 
 
 def test_fuzzy_linkage_tolerates_nicknames_abbreviations_typos(spark):
