@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm.exchange import shared_keys
-from donorlens.llm.tokens import LOWER, find_words, mix, series, text_blocks
+from donorlens.llm.tokens import LOWER, distinct, find_words, mix, series, text_blocks
 from donorlens.operators.components import linked_components
 from donorlens.session import materialize
 
@@ -46,7 +46,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     found = find_words(data, offsets, LOWER)
     first, hashes = found.grams(words)
     cuts = np.searchsorted(first, found.per_text)
-    sets = [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+    sets = [distinct(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
     counts = np.diff(found.per_text)
     for i in np.flatnonzero((counts > 0) & (counts < words)):
         own = found.hashes[found.per_text[i]:found.per_text[i + 1]]

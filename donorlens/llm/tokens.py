@@ -20,6 +20,8 @@ BLOCK_BYTES = 2 << 20
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SAME = np.arange(256)
+#: What lies between runs of letters and digits: all of ASCII but those.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.where((SAME >= ord("A")) & (SAME <= ord("Z")), SAME + 32, SAME)
 
 
@@ -35,6 +37,12 @@ def series(seed: int, n: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)) | np.uint64(1)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; several times as fast as np.unique on 64-bit hashes."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]])]
+
+
 BYTE_VALUES, GRAM_FACTORS = series(1, 256), series(2, 64)
 PLACE_FACTOR = series(3, 1)[0]
 
