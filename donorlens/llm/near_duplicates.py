@@ -16,19 +16,22 @@ from their sizes.
    leaves in different groups is then compared pair by pair, so that no link
    is lost, while a large group of copies costs a comparison per copy.
 
-Blocks with fewer than two shingles are equal too often to be of use.  A set
-sends them only if it has more than the sketch has blocks to spare; if neither
-set of a similar pair sends them, another block is equal.
+Blocks with fewer than two shingles are equal too often to be of use, and are
+left out.  Where a set has so many of them that a similar set might share no
+other block, it is sketched again with another hash.  A pair is found with the
+first hash that leaves either of its sets enough blocks.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from donorlens.llm.exchange import shared_keys
@@ -38,6 +41,10 @@ from donorlens.session import materialize
 
 SPARE = 0.12
 SHORT = series(4, 1)[0]
+TURNS = 10  # hashes to try; after the last one, all blocks count
+TURN_SEEDS = series(7, TURNS)
+PAIRS_AT_ONCE = 200
+SHINGLES_A_BLOCK, COLUMNS = 150_000, 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -68,25 +75,33 @@ class Bands:
 
     @cache
     def sketch(self, band: int) -> tuple[int, np.ndarray]:
-        """(d, upper bounds of the blocks) for sets up to the band's largest size."""
+        """(d, inner bounds of the blocks) for sets up to the band's largest size."""
         largest = self.edges[band + 1] - 1
         d = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        blocks = d + 2 + int(SPARE * (d + 1))
-        return d, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
+        blocks = d + 2 + int(SPARE * (d + 1)) if d else 1
+        return d, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks if d else 0)
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """The sketch blocks of a set, as keys that differ between bands and places."""
-        parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(shingles))])
+        """The sketch blocks of a set, as keys that differ between bands, hashes and places."""
+        own = self.of(len(shingles))
+        return np.concatenate([self._blocks(shingles, band) for band in (own, own + 1)])
+
+    def _blocks(self, shingles: np.ndarray, band: int) -> np.ndarray:
+        d, bounds = self.sketch(band)
         out = []
-        for band in (own := self.of(len(shingles)), own + 1):
-            d, bounds = self.sketch(band)
-            cuts = np.concatenate([[0], np.searchsorted(shingles, bounds), [len(shingles)]])
+        for turn in range(TURNS):
+            hashed = np.sort(mix(shingles + TURN_SEEDS[turn])) if turn else shingles
+            parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(hashed))])
+            cuts = np.concatenate([[0], np.searchsorted(hashed, bounds), [len(hashed)]])
             block = parity[cuts[1:]] ^ parity[cuts[:-1]]
-            place = np.arange(len(block), dtype=np.uint64) + np.uint64(band << 40)
-            useful = np.diff(cuts) > 1
-            if useful.sum() <= d:
+            place = np.arange(len(block), dtype=np.uint64) + np.uint64((band * TURNS + turn) << 40)
+            useful = np.diff(cuts) > (1 if d else 0)
+            enough = useful.sum() > d
+            if not enough and turn == TURNS - 1:
                 useful[:] = True
             out.append(mix(block ^ mix(place))[useful])
+            if enough:
+                break
         return np.concatenate(out)
 
 
@@ -97,17 +112,72 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [[s for *_, data, offsets in text_blocks(batch.column(c))
-                      for s in shingle_sets(data, offsets, words)] for c in ("text_a", "text_b")]
-            same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)]
-            alike = [100 * n >= percent * (len(x) + len(y) - n) > 0 for n, x, y in zip(same, *sides)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        for whole in batches:
+            for batch in (whole.slice(i, PAIRS_AT_ONCE) for i in range(0, whole.num_rows, PAIRS_AT_ONCE)):
+                sides = [[s for *_, data, offsets in text_blocks(batch.column(c))
+                          for s in shingle_sets(data, offsets, words)] for c in ("text_a", "text_b")]
+                same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)]
+                alike = [100 * n >= percent * (len(x) + len(y) - n) > 0 for n, x, y in zip(same, *sides)]
+                yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         compare, "a long, b long")
 
 
+def _compare_blocks(x: tuple, y: tuple, percent: int) -> np.ndarray:
+    """Pairs of different groups that some documents of two packed blocks link."""
+    (groups_x, sizes_x, owners_x, hashes_x), (groups_y, sizes_y, owners_y, hashes_y) = x, y
+    common = np.intersect1d(hashes_x, hashes_y)
+    same = np.zeros((len(sizes_x), len(sizes_y)), np.float32)
+    for start in range(0, len(common), COLUMNS):
+        columns = common[start:start + COLUMNS]
+        sides = []
+        for owners, hashes, n in ((owners_x, hashes_x, len(sizes_x)), (owners_y, hashes_y, len(sizes_y))):
+            at = np.minimum(np.searchsorted(columns, hashes), len(columns) - 1)
+            hit = columns[at] == hashes
+            side = np.zeros((n, len(columns)), np.float32)
+            side[owners[hit], at[hit]] = 1
+            sides.append(side)
+        same += sides[0] @ sides[1].T
+    alike = 100 * same >= percent * (sizes_x[:, None] + sizes_y - same.astype(float))
+    i, j = np.nonzero(alike & (groups_x[:, None] != groups_y))
+    return np.unique(np.stack([groups_x[i], groups_y[j]], 1), axis=0)
+
+
+def _links_between(open_: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): all links between different groups among the documents of each key,
+    as pairs of groups.  ``open_`` has key, doc_id and component."""
+    lowest = open_.groupBy("key").agg(F.min("doc_id").alias("b"))
+    hoods = linked_components(open_.join(lowest, "key").select(F.col("doc_id").alias("a"), "b"))
+    sizes = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    so_far = Window.partitionBy("hood").orderBy("n_shingles", "doc_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    members = (open_.select("doc_id", F.col("component").alias("own")).distinct()
+               .join(hoods.select(F.col("node").alias("doc_id"), F.col("component").alias("hood")), "doc_id")
+               .join(sizes, "doc_id")
+               .withColumn("block", F.floor(F.sum("n_shingles").over(so_far) / SHINGLES_A_BLOCK)))
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        sets = [s for *_, data, offsets in text_blocks(pa.array(part["text"], pa.large_string()))
+                for s in shingle_sets(data, offsets, words)]
+        sizes = np.array([len(s) for s in sets])
+        packed = part["own"].to_numpy(), sizes, np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+        return pd.DataFrame({"hood": part["hood"].iloc[:1], "block": part["block"].iloc[:1], "low": [sizes.min()],
+                             "high": [sizes.max()], "packed": [pickle.dumps(packed)]})
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for x, y in zip(part["packed"], part["other"]):
+                yield pd.DataFrame(_compare_blocks(pickle.loads(x), pickle.loads(y), percent), columns=["a", "b"])
+
+    blocks = materialize(members.join(docs.select("doc_id", "text"), "doc_id").groupBy("hood", "block").applyInPandas(
+        pack, "hood long, block long, low long, high long, packed binary"), "blocks")
+    other = blocks.select("hood", *(F.col(c).alias(f"{c}_2") for c in ("block", "low")), F.col("packed").alias("other"))
+    return (blocks.join(other, "hood").where((F.col("block") <= F.col("block_2"))
+                                             & (100 * F.col("high") >= percent * F.col("low_2")))
+            .select("packed", "other").mapInPandas(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -160,17 +230,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = equal.union(materialize(_verified(first, docs, words, percent), "links"))
     groups = linked_components(links)
 
-    # Documents of one block that are still in different groups.
     grouped = met.select("key", "doc_id").join(groups, met["doc_id"] == groups["node"], "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.count(F.lit(1)).alias("n")).where("low <> high and n > 2").select("key"))
-    left_over = materialize(grouped.join(open_keys, "key"), "open")
-    other = left_over.select("key", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    second = (left_over.withColumnRenamed("doc_id", "a").join(other, "key")
-              .where("a < b and component <> component_b").select("a", "b").distinct()
-              .join(first, ["a", "b"], "left_anti"))
-    more = materialize(_verified(second, docs, words, percent), "links")
+    apart = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count(F.lit(1)).alias("n")).where("low <> high and n > 2").select("key"))
+    open_ = materialize(grouped.join(apart, "key"), "open")
+    more = materialize(_links_between(open_, sets, docs, words, percent), "links")
     if more.limit(1).count():
         groups = linked_components(links.union(more))
     return (sets.join(groups, sets["doc_id"] == groups["node"], "left")

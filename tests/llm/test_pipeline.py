@@ -5,8 +5,8 @@ from tests.conftest import data_dir
 def test_steps_keep_the_columns_and_do_their_work(spark):
     folder = data_dir("sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    columns, ids = docs.columns, {r.doc_id for r in docs.select("doc_id").collect()}
-    toxic = {r.doc_id for r in spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").collect()}
+    columns, labels = docs.columns, spark.read.parquet(f"{folder}/labels.parquet").collect()
+    toxic, harmless = ({r.doc_id for r in labels if r.toxic == x} for x in (1, 0))
     kept = []
     for name, step in corpus_pipeline.STAGES:
         docs = step(spark, docs, folder)
@@ -15,7 +15,7 @@ def test_steps_keep_the_columns_and_do_their_work(spark):
         docs = corpus_pipeline.materialize(docs, "test")
         kept.append([r.doc_id for r in docs.select("doc_id").collect()])
     clean, single, cut, mixed, tokens = kept
-    assert len(toxic & set(clean)) < 0.2 * len(toxic) and len(ids - toxic - set(clean)) < 0.02 * len(ids)
+    assert len(toxic & set(clean)) < 0.2 * len(toxic) and len(harmless - set(clean)) < 0.01 * len(harmless)
     assert len(single) < len(clean) and sorted(cut) == sorted(single) and sorted(tokens) == sorted(mixed)
     assert max(map(mixed.count, set(mixed))) <= 3
 
