@@ -4,7 +4,9 @@ Comparing every window of every text needs a shuffle of as many keys as the
 corpus has words.  Here a map task sorts the keys of some texts, cuts them by
 range into buckets and sends one row per bucket with the keys and document
 ids as packed bytes, most significant bytes together so that they compress;
-that moves 8 to 10 bytes a key instead of a whole row.
+that moves about 5 bytes a key instead of a whole row.  Keys that only find
+candidates can be cut to their ``CANDIDATE`` bits, which leaves one chance hit
+in 2**48 comparisons.
 
 A key that several documents of one map task hold is known to be shared
 there.  Only its smallest document goes to the key's bucket; the others are
@@ -29,15 +31,24 @@ PACKED = "bucket int, keys binary, ids binary, flags binary"
 PACKED_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 REFERENCE, SHARED = np.uint8(1), np.uint8(2)
 KEYS_A_SLICE = 1 << 20
+CANDIDATE = ~np.uint64(0xFFFF)
+
+
+def squeeze(data: bytes) -> bytes:
+    return np.int64(len(data)).tobytes() + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int(np.frombuffer(data, np.int64, 1)[0]), codec="zstd", asbytes=True)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit values as eight planes of bytes."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values as eight planes of bytes, compressed."""
+    return squeeze(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpack(data: bytes, kind=np.uint64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(unsqueeze(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +64,7 @@ def bucket_count(docs: DataFrame) -> int:
 
 def _batch(bucket, keys, ids, flags) -> Iterator[pa.RecordBatch]:
     """One row for each run of ``bucket``."""
-    rows = [(int(bucket[a]), pack(keys[a:a + n]), pack(ids[a:a + n]), flags[a:a + n].tobytes())
+    rows = [(int(bucket[a]), pack(keys[a:a + n]), pack(ids[a:a + n]), squeeze(flags[a:a + n].tobytes()))
             for a, n in zip(*runs(bucket))]
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), PACKED_TYPES)],
@@ -109,7 +120,7 @@ def shared_keys(docs: DataFrame, keys_of: Callable[..., Keys], later_only: bool
             [unpack(x, np.int64) for x in part["ids"]])
         length = np.ones(len(keys), np.int64) + 1
         if part["bucket"].iloc[0] >= 0:
-            flags = np.frombuffer(b"".join(part["flags"]), np.uint8)
+            flags = np.frombuffer(b"".join(map(unsqueeze, part["flags"])), np.uint8)
             order = np.argsort(keys, kind="stable")
             keys, ids, flags = keys[order], ids[order], flags[order]
             first, length = runs(keys)

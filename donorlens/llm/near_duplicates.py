@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.exchange import shared_keys
+from donorlens.llm.exchange import CANDIDATE, shared_keys
 from donorlens.llm.tokens import LOWER, distinct, find_words, mix, series, text_blocks
 from donorlens.operators.components import linked_components
 from donorlens.session import materialize
@@ -99,7 +99,7 @@ class Bands:
             enough = useful.sum() > d
             if not enough and turn == TURNS - 1:
                 useful[:] = True
-            out.append(mix(block ^ mix(place))[useful])
+            out.append(mix(block ^ mix(place))[useful] & CANDIDATE)
             if enough:
                 break
         return np.concatenate(out)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from donorlens.llm.exchange import shared_keys
+from donorlens.llm.exchange import CANDIDATE, shared_keys
 from donorlens.llm.tokens import Words, find_words, text_blocks
 
 WINDOW = 13
@@ -68,12 +68,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         words = find_words(data, offsets)
         first, hashes = words.grams(block)
         text = words.text[first]
-        return hashes, text, (first - words.per_text[text]) % block == 0
+        return hashes & CANDIDATE, text, (first - words.per_text[text]) % block == 0
 
     def extended(data, offsets, hits):
         words = find_words(data, offsets)
         first, hashes = words.grams(block)
-        hit = first[_own_hits(words, first, hashes, hits)]
+        hit = first[_own_hits(words, first, hashes & CANDIDATE, hits)]
         near = covered(len(words.hashes), np.maximum(hit - (window - block), 0), window - block + 1)
         first, hashes = words.grams(window)
         near = near[first]
