@@ -30,7 +30,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
 WIDTHS = (2, 4, 8, 16, 32, 64)  # longer pieces are merged one by one
-PIECES_KEPT = 150_000
+PIECES_KEPT = 250_000
 TABLE_BITS = 20
 
 
