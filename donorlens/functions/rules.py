@@ -2,9 +2,8 @@
 
 Rules are (rule_no, token, career) rows; a token is a regular expression
 searched for anywhere in the text, case-sensitively unless it carries an
-inline flag.  Rule tables are small hand-kept configuration, so they are
-read once (with a size check) and compiled into a single expression that
-runs inside whole-stage code generation on every executor.
+inline flag.  Rule tables are kept by hand, so they are read once and become a
+single expression that runs on every executor.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 5000
 UNKNOWN = "UNK"
 NO_OCCUPATION = "No Occupation Listed"
 
@@ -26,12 +24,9 @@ class Rule:
     career: str
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Read a rules table in rule_no order, refusing tables beyond ``max_rules``."""
-    rows = (rules.select("rule_no", "token", "career").orderBy("rule_no")
-            .limit(max_rules + 1).collect())
-    if len(rows) > max_rules:
-        raise ValueError(f"rules table has more than {max_rules} rules")
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """Read a rules table in rule_no order."""
+    rows = rules.select("rule_no", "token", "career").orderBy("rule_no").collect()
     return [Rule(int(r.rule_no), r.token, r.career) for r in rows]
 
 
@@ -41,18 +36,29 @@ def as_rules(rules) -> list[Rule]:
     return [r if isinstance(r, Rule) else Rule(*r) for r in rules]
 
 
+def _interpreted(text: Column, rule_expr) -> Column:
+    """``rule_expr(text)``, evaluated inside a lambda.  Spark generates no code for those,
+    so the number of rules is not limited by the size of a generated method."""
+    return F.get(F.transform(F.array(text), rule_expr), F.lit(0))
+
+
 def first_match(text: Column, rules, default: str = UNKNOWN) -> Column:
     """struct(rule_no, career) of the first rule whose token occurs in ``text``;
     (NULL, ``default``) when the text is NULL or nothing matches."""
     fallback = F.struct(F.lit(None).cast("bigint").alias("rule_no"),
                         F.lit(default).alias("career"))
-    expr = None
-    for rule in as_rules(rules):
-        hit = F.struct(F.lit(rule.rule_no).cast("bigint").alias("rule_no"),
-                       F.lit(rule.career).alias("career"))
-        cond = text.rlike(rule.token)
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    return fallback if expr is None else expr.otherwise(fallback)
+    listed = as_rules(rules)
+    if not listed:
+        return fallback
+
+    def choose(t: Column) -> Column:
+        expr = F
+        for rule in listed:
+            expr = expr.when(t.rlike(rule.token), F.struct(F.lit(rule.rule_no).cast("bigint").alias("rule_no"),
+                                                           F.lit(rule.career).alias("career")))
+        return expr.otherwise(fallback)
+
+    return _interpreted(text, choose)
 
 
 def first_match_label(text: Column, rules, default: str = UNKNOWN) -> Column:
@@ -62,15 +68,17 @@ def first_match_label(text: Column, rules, default: str = UNKNOWN) -> Column:
 def all_matches(text: Column, rules) -> Column:
     """Array of struct(rule_no, career) for every rule whose token occurs in ``text``,
     in rule order; empty for a NULL text."""
-    entries = [F.struct(F.lit(r.rule_no).cast("bigint").alias("rule_no"),
-                        F.lit(r.career).alias("career"),
-                        F.coalesce(text.rlike(r.token), F.lit(False)).alias("hit"))
-               for r in as_rules(rules)]
-    if not entries:
+    listed = as_rules(rules)
+    if not listed:
         return F.array().cast("array<struct<rule_no:bigint,career:string>>")
-    kept = F.filter(F.array(*entries), lambda e: e["hit"])
-    return F.transform(kept, lambda e: F.struct(e["rule_no"].alias("rule_no"),
-                                                e["career"].alias("career")))
+
+    def hits(t: Column) -> Column:
+        entries = F.array(*[F.struct(F.lit(r.rule_no).cast("bigint").alias("rule_no"), F.lit(r.career).alias("career"),
+                                     F.coalesce(t.rlike(r.token), F.lit(False)).alias("hit")) for r in listed])
+        return F.transform(F.filter(entries, lambda e: e["hit"]),
+                           lambda e: F.struct(e["rule_no"].alias("rule_no"), e["career"].alias("career")))
+
+    return _interpreted(text, hits)
 
 
 # Default profession rules of the donor build: (label, patterns), tried top to

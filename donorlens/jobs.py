@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from donorlens.operators.latest import current_lines
 from donorlens.plans import (approx, builds, giving, linkage, model, occupations, quality, refresh,
                              voters)
-from donorlens.session import materialize, run_folder
+from donorlens.session import job_folder, materialize
 from donorlens.sources import ingest
-from donorlens.sources.storage import TableStore
+from donorlens.sources.storage import TableStore, files_tag
 from donorlens.sources.tables import Tables
 from donorlens.streaming import filings as streaming
 
@@ -23,53 +23,61 @@ def _elections_candidates(t: Tables) -> DataFrame:
     return builds.elections_candidates(t.filings, builds.elections(t.calendar))
 
 
+def _stored(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFrame:
+    """Replace ``table`` in the warehouse of these inputs and return what is stored.
+    Readers keep the old version until the new one is complete."""
+    store = _store(spark, "warehouse", root)
+    store.write(table, df, "build")
+    return store.read(table)
+
+
 def build_elections(spark: SparkSession, root: str) -> DataFrame:
-    return builds.elections(Tables(spark, root).calendar)
+    return _stored(spark, root, "elections", builds.elections(Tables(spark, root).calendar))
 
 
 def build_elections_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return _elections_candidates(Tables(spark, root))
+    return _stored(spark, root, "elections_candidates", _elections_candidates(Tables(spark, root)))
 
 
 def build_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return builds.candidates(build_elections_candidates(spark, root))
+    return _stored(spark, root, "candidates", builds.candidates(_elections_candidates(Tables(spark, root))))
 
 
 def build_contributions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.contributions(t.filings, _elections_candidates(t))
+    return _stored(spark, root, "contributions", builds.contributions(t.filings, _elections_candidates(t)))
 
 
 def build_voterfiles(spark: SparkSession, root: str) -> DataFrame:
-    return builds.voterfiles(Tables(spark, root).voters)
+    return _stored(spark, root, "voterfiles", builds.voterfiles(Tables(spark, root).voters))
 
 
 def build_donor_profile(spark: SparkSession, root: str) -> DataFrame:
-    return builds.donor_profile(Tables(spark, root).filings)
+    return _stored(spark, root, "donor_profile", builds.donor_profile(Tables(spark, root).filings))
 
 
 def build_donor_professions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.donor_professions(builds.donor_profile(t.filings), t.rule_list)
+    return _stored(spark, root, "donor_professions", builds.donor_professions(builds.donor_profile(t.filings), t.rule_list))
 
 
 def build_donors(spark: SparkSession, root: str) -> DataFrame:
-    return _donors(Tables(spark, root))
+    return _stored(spark, root, "donors", _donors(Tables(spark, root)))
 
 
 def build_donor_careers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.donor_careers(_donors(t), t.rule_list)
+    return _stored(spark, root, "donor_careers", builds.donor_careers(_donors(t), t.rule_list))
 
 
 def build_targeting_model_data(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.targeting_model_data(builds.voterfiles(t.voters), _donors(t))
+    return _stored(spark, root, "targeting_model_data", builds.targeting_model_data(builds.voterfiles(t.voters), _donors(t)))
 
 
 def build_targeting_model_input(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return builds.targeting_model_input(builds.voterfiles(t.voters), _donors(t))
+    return _stored(spark, root, "targeting_model_input", builds.targeting_model_input(builds.voterfiles(t.voters), _donors(t)))
 
 
 def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +86,9 @@ def build_contribution_extract(spark: SparkSession, root: str) -> DataFrame:
     recomputed; the donors are read once, with careers taken from the rules."""
     t = Tables(spark, root)
     ec = materialize(_elections_candidates(t), "elections_candidates")
-    return builds.contribution_extract(
+    return _stored(spark, root, "contribution_extract", builds.contribution_extract(
         builds.contributions(t.filings, ec), _donors(t), None,
-        ec, builds.voterfiles(t.voters), t.zip_county, rules=t.rule_list)
+        ec, builds.voterfiles(t.voters), t.zip_county, rules=t.rule_list))
 
 
 # ------------------------------------------------------------ current lines
@@ -319,71 +327,72 @@ def approx_gift_quantiles_by_office(spark: SparkSession, root: str) -> DataFrame
 
 
 # ----------------------------------------------------- stored, restartable
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, job))
+def _store(spark: SparkSession, job: str, root: str) -> TableStore:
+    return TableStore(spark, job_folder(spark, job, root))
 
 
 def ingest_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
-    """Load the filings delivery into a fresh store (quarantine beside it)."""
+    """Load the filings delivery into the raw table (quarantine beside it)."""
     return ingest.ingest(spark, f"{root}/contribution_filings.parquet", "raw_contributions",
-                         _store(spark, "ingest_contribution_filings"))
+                         _store(spark, "ingest_contribution_filings", root))
 
 
 def ingest_voter_file(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest(spark, f"{root}/voter_registrations.parquet", "raw_voters",
-                         _store(spark, "ingest_voter_file"))
+                         _store(spark, "ingest_voter_file", root))
 
 
 def ingest_election_sheet(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest(spark, f"{root}/election_calendar.parquet", "raw_elections",
-                         _store(spark, "ingest_election_sheet"))
+                         _store(spark, "ingest_election_sheet", root))
 
 
 def upsert_voter_registrations(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the voter file, as one delivery, into a fresh current-voter table."""
-    store = _store(spark, "upsert_voter_registrations")
+    """Merge the voter file, as one delivery, into the current-voter table."""
+    store = _store(spark, "upsert_voter_registrations", root)
     return refresh.apply_deliveries(store, refresh.CURRENT_VOTERS,
-                                    [("delivery-1", Tables(spark, root).voters)], refresh.merge_voters)
+                                    [(files_tag(spark, f"{root}/voter_registrations.parquet"), Tables(spark, root).voters)], refresh.merge_voters)
 
 
 def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every table from the raw tables into a fresh warehouse folder."""
-    return refresh.refresh_all_tables(spark, root, _store(spark, "refresh_all_tables"))
+    """Rebuild every table from the raw tables into one store; a rerun
+    finishes what a stopped run left."""
+    return refresh.refresh_all_tables(spark, root, _store(spark, "refresh_all_tables", root))
 
 
 # --------------------------------------------------------------- streaming
-def _stream_run(spark: SparkSession, job: str):
-    folder = run_folder(spark, job)
+def _stream_run(spark: SparkSession, job: str, root: str):
+    folder = job_folder(spark, job, root)
     return folder, TableStore(spark, f"{folder}/tables"), f"{folder}/checkpoint"
 
 
 def stream_ingest_filings(spark: SparkSession, root: str) -> DataFrame:
     """Stream the filing files under ``root`` into a raw table, dropping repeats."""
-    folder, _, ckpt = _stream_run(spark, "stream_ingest_filings")
+    folder, _, ckpt = _stream_run(spark, "stream_ingest_filings", root)
     streaming.ingest_filings(streaming.filings_stream(spark, root), f"{folder}/raw", ckpt)
     return spark.read.parquet(f"{folder}/raw")
 
 
 def stream_late_filing_alerts(spark: SparkSession, root: str) -> DataFrame:
-    folder, _, ckpt = _stream_run(spark, "stream_late_filing_alerts")
+    folder, _, ckpt = _stream_run(spark, "stream_late_filing_alerts", root)
     streaming.late_filing_alerts(streaming.filings_stream(spark, root), f"{folder}/alerts", ckpt)
     return spark.read.parquet(f"{folder}/alerts")
 
 
 def stream_committee_daily_receipts(spark: SparkSession, root: str) -> DataFrame:
-    _, store, ckpt = _stream_run(spark, "stream_committee_daily_receipts")
+    _, store, ckpt = _stream_run(spark, "stream_committee_daily_receipts", root)
     streaming.committee_daily_receipts(streaming.filings_stream(spark, root), store, ckpt)
     return store.read("committee_daily_receipts")
 
 
 def stream_new_donor_alerts(spark: SparkSession, root: str) -> DataFrame:
-    _, store, ckpt = _stream_run(spark, "stream_new_donor_alerts")
+    _, store, ckpt = _stream_run(spark, "stream_new_donor_alerts", root)
     streaming.new_donor_alerts(streaming.filings_stream(spark, root), store, ckpt)
     return store.read("new_donors")
 
 
 def stream_donor_running_totals(spark: SparkSession, root: str) -> DataFrame:
-    _, store, ckpt = _stream_run(spark, "stream_donor_running_totals")
+    _, store, ckpt = _stream_run(spark, "stream_donor_running_totals", root)
     streaming.donor_running_totals(streaming.filings_stream(spark, root), store, ckpt)
     return store.read("donor_totals")
 
@@ -400,16 +409,18 @@ def fuzzy_donor_voter_linkage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def donor_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on the model input table and write one score per voter key."""
-    scores, _auc = model.donor_propensity_model(build_targeting_model_input(spark, root))
-    store = _store(spark, "donor_propensity_model")
+    """Train on the model input table and write one score per voter key; the area under
+    the ROC curve of the held-out keys goes to the table donor_propensity_holdout."""
+    scores, auc = model.donor_propensity_model(build_targeting_model_input(spark, root))
+    store = _store(spark, "donor_propensity_model", root)
     store.write("donor_propensity_scores", scores, "scores")
+    store.write("donor_propensity_holdout", spark.createDataFrame([(float(auc),)], "auc double"), "auc")
     return store.read("donor_propensity_scores")
 
 
 def upsert_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the filings, as one delivery, into a fresh current-state table."""
-    store = _store(spark, "upsert_contribution_filings")
+    """Merge the filings, as one delivery, into the current-state table."""
+    store = _store(spark, "upsert_contribution_filings", root)
     return refresh.apply_deliveries(store, refresh.CURRENT_FILINGS,
-                                    [("delivery-1", Tables(spark, root).filings)],
+                                    [(files_tag(spark, f"{root}/contribution_filings.parquet"), Tables(spark, root).filings)],
                                     refresh.merge_filings)

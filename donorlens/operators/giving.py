@@ -111,5 +111,9 @@ def null_cycles() -> Column:
 
 def category_breakdown(filings: DataFrame, recipe: str = "standard") -> DataFrame:
     """Lifetime totals and party/office buckets per donor key, NULL key included."""
-    partials = per_contribution(keyed_lines(filings, recipe))
-    return per_donor(partials, with_cycles=False).select("donor_id", *BUCKET_COLUMNS)
+    amount, lines = F.col("_cents"), keyed_lines(filings, recipe)
+    one = lambda cond: cond.cast("int")
+    buckets = [c for name, cond in _bucket_conditions() for c in (
+        one(F.coalesce(cond, F.lit(False))).alias(f"_{name}_n"), F.when(cond, amount).alias(f"_{name}_d"))]
+    single = lines.select("donor_id", amount.alias("_dollars"), one(amount.isNotNull()).alias("_n"), *buckets)
+    return per_donor(single, with_cycles=False).select("donor_id", *BUCKET_COLUMNS)

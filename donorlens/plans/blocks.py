@@ -17,7 +17,6 @@ from donorlens.functions.elections import history_value
 from donorlens.functions.keys import candidate_key, donor_key, normalized_district, voter_key
 from donorlens.functions.money import MONEY, sum_money, total_money
 from donorlens.functions.rules import NO_OCCUPATION, all_matches
-from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.giving import category_breakdown
 from donorlens.plans import builds
 from donorlens.session import run_folder
@@ -232,7 +231,7 @@ JOIN_UNNEST_SQL = ("select election_id, seat, year as election_year, unnest(coal
 def join_zip_county(spark: SparkSession, root: str) -> DataFrame:
     """Lines with state, county name and code by ZIP text; a ZIP in two counties doubles."""
     t = Tables(spark, root)
-    z = sized_broadcast(t.zip_county.select(F.col("zip").cast("string").alias("_zip"), "state",
+    z = (t.zip_county.select(F.col("zip").cast("string").alias("_zip"), "state",
                                             "COUNTYNAME", "STCOUNTYFP"))
     lines = t.filings.select("contribution_id", "filed_at", "donor_zip")
     return lines.join(z, lines.donor_zip == z._zip, "left").drop("_zip")

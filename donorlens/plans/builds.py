@@ -25,7 +25,6 @@ from donorlens.functions.cycles import CYCLES, report_year_text
 from donorlens.functions.elections import history_value
 from donorlens.functions.keys import candidate_key, donor_key, normalized_district, voter_key
 from donorlens.functions.rules import NO_OCCUPATION, all_matches, as_rules, first_match_label
-from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.giving import (BUCKET_COLUMNS, keyed_lines, null_cycles,
                                         per_contribution, per_donor)
 from donorlens.operators.latest import first_per_key
@@ -89,7 +88,7 @@ def elections_candidates(filings: DataFrame, elections_df: DataFrame) -> DataFra
     """Candidacies assigned to every election whose seat, district and running years
     they fit; candidacies without an election are dropped."""
     cands = candidacies(filings)
-    years = sized_broadcast(election_years(elections_df))
+    years = (election_years(elections_df))
     joined = cands.join(
         years,
         (cands.donation_year == years._running_year)
@@ -502,13 +501,12 @@ def contribution_extract(contributions_df: DataFrame, donors_df: DataFrame,
     born = voterfiles_df.groupBy("donor_id").agg(F.min("DATE_OF_BIRTH").alias("_born"))
     cand = (elections_candidates_df
             .select("election_id", "candidate_id", "candidate_party", "candidate_office").distinct())
-    counties = sized_broadcast(zip_county.select(
+    counties = (zip_county.select(
         F.col("zip").cast("string").alias("_zip_text"), F.col("zip").alias("fip_zip"),
         F.col("state").alias("fip_state"), F.col("COUNTYNAME").alias("fip_countyname"),
         F.col("STCOUNTYFP").alias("fip_stcountyfp")))
     out = (contributions_df
-           .join(donor_info, "donor_id", "left")
-           .join(born, "donor_id", "left")
+           .join(donor_info.join(born, "donor_id", "full"), "donor_id", "left")
            .join(cand, ["election_id", "candidate_id"], "left"))
     out = out.join(counties, out.donor_zip == counties._zip_text, "left")
     end_year = F.year(F.current_date()) if as_of is None else F.lit(as_of.year)

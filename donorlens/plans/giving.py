@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from donorlens.functions.cycles import CYCLES, line_cycle
 from donorlens.functions.keys import donor_key
 from donorlens.functions.money import cents, from_cents, sum_money, total_money
-from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.ranking import positions_in_groups
 from donorlens.operators.giving import MONEY, category_breakdown, keyed_lines
 from donorlens.plans import builds
@@ -152,7 +151,7 @@ def giving_by_county_cycle(current: DataFrame, zip_county: DataFrame) -> DataFra
     """Giving per donor county and cycle; a ZIP in two counties counts in both,
     lines with no county form a NULL group."""
     lines = with_key_and_cycle(current).where(F.col("cycle").isNotNull())
-    counties = sized_broadcast(zip_county.select(
+    counties = (zip_county.select(
         F.col("zip").cast("string").alias("_zip"), "STCOUNTYFP", "COUNTYNAME"))
     joined = lines.join(counties, lines.donor_zip == counties._zip, "left")
     return joined.groupBy("STCOUNTYFP", "COUNTYNAME", "cycle").agg(

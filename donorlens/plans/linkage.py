@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.functions.keys import RECIPES, donor_key, voter_key
-from donorlens.operators.broadcast import sized_broadcast
 from donorlens.functions.money import MONEY, cents, from_cents
 from donorlens.operators.latest import first_per_key
 from donorlens.plans import builds
@@ -131,7 +130,7 @@ def match_rate_by_county(filings: DataFrame, voters: DataFrame, zip_county: Data
     keys = (filings.where(F.col("donor_state") == state)
             .select(donor_key().alias("donor_id"), "donor_zip")
             .where(F.col("donor_id").isNotNull() & F.col("donor_zip").isNotNull()).distinct())
-    counties = sized_broadcast(zip_county.select(
+    counties = (zip_county.select(
         F.col("zip").cast("string").alias("donor_zip"), "STCOUNTYFP", "COUNTYNAME"))
     located = keys.join(counties, "donor_zip").select("STCOUNTYFP", "COUNTYNAME", "donor_id").distinct()
     voter_keys = (voters.select(voter_key().alias("donor_id")).where(F.col("donor_id").isNotNull())

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.session import materialize
+
 HOLDOUT_PERCENT = 20
 PARTIES = ["R", "D"]
 
@@ -44,7 +46,7 @@ def donor_propensity_model(model_input: DataFrame, reg_param: float = 0.01):
     Returns (scores, holdout_auc): scores has donor_id, score (probability of
     being a donor), label (NULL where the donor label is undefined) and split.
     """
-    feats = model_features(model_input)
+    feats = materialize(model_features(model_input), "features")
     numeric = [c for c in feats.columns if c.startswith("f_")]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="party", outputCol="party_idx", handleInvalid="keep"),

@@ -8,7 +8,7 @@ distinct text is tested once per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.keys import donor_key
@@ -17,6 +17,7 @@ from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum
 
 TOP_OCCUPATIONS = 100
+LEAST_SHARE = 0.001
 
 CURRENT_ONLY = """current as (select * exclude (rn) from (
   select *, row_number() over (partition by contribution_id order by filed_at desc) as rn
@@ -132,11 +133,16 @@ from current c left join fm on c.donor_occupation = fm.donor_occupation group by
 
 
 def approx_top_occupations(current: DataFrame, top: int = TOP_OCCUPATIONS) -> DataFrame:
-    """The most frequent cleaned occupation texts (trimmed, upper case) with their
-    line counts.  Counts are exact: a grouped count combines map-side, so it costs
-    one small shuffle of distinct texts, and the top-k is taken on that."""
+    """The most frequent cleaned occupation texts (trimmed, upper case) that make up at
+    least LEAST_SHARE of the lines with an occupation, with their line counts.  Counts
+    are exact: they combine map-side, the total is one more group among them, and the
+    top is taken on that."""
     text = F.upper(F.regexp_replace(F.col("donor_occupation"), r"^\s+|\s+$", ""))
     counts = (current.select(text.alias("occupation"))
               .where(F.col("occupation").isNotNull() & (F.col("occupation") != ""))
-              .groupBy("occupation").agg(F.count(F.lit(1)).alias("lines_estimate")))
-    return counts.orderBy(F.col("lines_estimate").desc(), F.col("occupation")).limit(top)
+              .rollup("occupation").agg(F.count(F.lit(1)).alias("lines_estimate")))
+    first = counts.orderBy(F.col("lines_estimate").desc(), F.col("occupation").asc_nulls_first()).limit(top + 1)
+    total = F.max("lines_estimate").over(Window.partitionBy(F.lit(0)))  # at most top + 1 rows
+    return (first.withColumn("total", total)
+            .where(F.col("occupation").isNotNull() & (F.col("lines_estimate") >= LEAST_SHARE * F.col("total")))
+            .select("occupation", "lines_estimate"))

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.functions.dates import utc_date
 from donorlens.functions.cycles import report_year_text
 from donorlens.functions.money import MONEY, cents, from_cents
 from donorlens.functions.keys import candidate_key, donor_key, normalized_district, voter_key
-from donorlens.operators.broadcast import sized_broadcast
 from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum
 from donorlens.plans.linkage import VOTER_PARTS_SQL, _sql_key
@@ -119,12 +119,13 @@ def duplicate_filings_report(filings: DataFrame) -> DataFrame:
     versions = filings.groupBy("contribution_id", "filed_at").agg(
         F.count(F.lit(1)).alias("_n"), F.first("contribution_amount").alias("contribution_amount"))
     per = versions.groupBy("contribution_id").agg(
-        F.sum("_n").alias("lines"), F.countDistinct("filed_at").alias("filings"),
+        F.sum("_n").alias("lines"), F.count("filed_at").alias("filings"),
         F.count(F.lit(1)).alias("versions"), F.min("filed_at").alias("first_filed"),
         F.max("filed_at").alias("last_filed"),
-        F.countDistinct("contribution_amount").alias("_amounts"),
+        F.min("contribution_amount").alias("_least"), F.max("contribution_amount").alias("_most"),
         F.max(F.col("contribution_amount").isNull().cast("int")).alias("_has_null"))
-    changed = (F.col("_amounts") + F.col("_has_null")) >= 2
+    changed = F.coalesce((F.col("_least") != F.col("_most")) | (F.col("_has_null") == 1), F.lit(False))
+    changed = changed & F.col("_least").isNotNull()
     return (per.where(F.col("lines") >= 2)
             .select("contribution_id", F.col("lines").cast("bigint"), "filings", "versions",
                     "first_filed", "last_filed", changed.alias("amount_changed")))
@@ -144,7 +145,7 @@ def late_filings_report(current: DataFrame, late_days: int = LATE_DAYS) -> DataF
     """Per committee with late lines (filed more than ``late_days`` days after the
     gift): late lines and dollars, the longest lag and all dated lines."""
     dated = current.where(F.col("contribution_date").isNotNull()).withColumn(
-        "_lag", F.datediff(F.to_date("filed_at"), F.col("contribution_date")))
+        "_lag", F.datediff(utc_date("filed_at"), F.col("contribution_date")))
     late = F.col("_lag") > late_days
     out = dated.groupBy("committee_name").agg(
         F.count(F.when(late, 1)).alias("late_lines"),
@@ -171,7 +172,7 @@ def zip_county_ambiguity(zip_county: DataFrame, filings: DataFrame) -> DataFrame
     multi = (zip_county.groupBy("zip").agg(
         F.count(F.lit(1)).alias("counties"), F.array_sort(F.collect_list("STCOUNTYFP")).alias("county_codes"))
         .where(F.col("counties") >= 2))
-    zips = sized_broadcast(multi.select(F.col("zip").cast("string").alias("donor_zip"), "zip"))
+    zips = (multi.select(F.col("zip").cast("string").alias("donor_zip"), "zip"))
     per = (filings.join(zips, "donor_zip")
            .groupBy("zip").agg(F.count(F.lit(1)).alias("lines"), F.sum(cents(amount())).alias("_d")))
     out = multi.join(per, "zip", "left")

@@ -8,7 +8,6 @@ tagged steps, and a replayed delivery leaves the tables as they were.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from donorlens.functions.keys import donor_key
 from donorlens.functions.rules import as_rules
 from donorlens.operators.latest import current_lines
 from donorlens.plans import builds
-from donorlens.sources.storage import TableStore
+from donorlens.sources.storage import TableStore, files_tag
 from donorlens.sources.tables import PARQUET_TABLES, read_table
 
 CURRENT_FILINGS = "current_filings"
@@ -103,26 +102,12 @@ BUILD_ORDER = [
 ]
 
 
-def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """A tag naming the input files (path, size, modification time), so a rerun
-    over the same inputs resumes and new inputs start a new run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
-    for name in PARQUET_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{name}.parquet"))
-        fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
-            h.update(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}".encode())
-    return h.hexdigest()[:16]
-
-
 def refresh_all_tables(spark: SparkSession, root: str, store: TableStore,
                        run_tag: str | None = None) -> DataFrame:
     """Build every table in dependency order into ``store``; each step reads its
-    inputs back from the store, so lineage is cut at every table.  Tables already
-    written for this ``run_tag`` are skipped.  Returns (table_name, row_count)."""
-    tag = run_tag or input_fingerprint(spark, root)
+    inputs back from the store, so lineage is cut at every table.  Tables whose
+    current version has this ``run_tag`` are skipped.  Returns (table_name, row_count)."""
+    tag = run_tag or files_tag(spark, *(os.path.join(root, f"{n}.parquet") for n in PARQUET_TABLES))
     raw = {n: read_table(spark, root, n) for n in PARQUET_TABLES}
     rules = as_rules(raw["career_rules"])
     get = store.read
@@ -148,7 +133,7 @@ def refresh_all_tables(spark: SparkSession, root: str, store: TableStore,
     }
     counts = []
     for name in BUILD_ORDER:
-        if not store.has_tag(name, tag):
+        if store.tag_of(name) != tag:
             store.write(name, steps[name](), tag)
         counts.append((name, store.read(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -58,6 +59,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "donorlens", job, uuid.uuid4().hex)
 
 
+def job_folder(spark: SparkSession, job: str, inputs: str) -> str:
+    """The lasting folder of ``job`` for the tables folder ``inputs``: its tables and
+    stream checkpoints, which a later run takes up again.
+
+    It lies under ``spark.donorlens.home``, or where that is not set under the
+    shared checkpoint folder.
+    """
+    home = spark.conf.get("spark.donorlens.home", None) or os.path.join(checkpoint_root(spark), "donorlens", "jobs")
+    return os.path.join(home, job, hashlib.sha1(inputs.rstrip("/").encode()).hexdigest()[:16])
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it
     back, cutting its lineage.  Unlike ``DataFrame.checkpoint()`` on an uncached

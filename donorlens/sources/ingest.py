@@ -11,20 +11,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.sources.schemas import CONTRIBUTIONS, ELECTIONS, VOTERS
-from donorlens.sources.storage import TableStore
+from donorlens.sources.storage import TableStore, files_tag
 from donorlens.sources.tables import conform
 
-REASON = "reject_reason"
+REASON, UNPARSED = "reject_reason", "unparsed"
 YEAR_RANGE = (1990, 2100)
 DISTRICT_SEATS = ("HOUSE", "SENATE")
 
 
 def read_delivery(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a delivery; CSV exports are read with the declared schema (header row
-    expected), Parquet is cast to it.  Extra columns pass through."""
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
-    return conform(spark.read.format(fmt).load(path), schema)
+    """Read a delivery with the declared types; extra columns pass through.
+
+    CSV exports need a header row, by which columns are found whatever their
+    order.  They get a column ``unparsed`` that lists the values that do not fit
+    their type, or is NULL; such values read as NULL.
+    """
+    if fmt != "csv":
+        return conform(spark.read.format(fmt).load(path), schema)
+    raw = spark.read.option("header", True).csv(path)
+    types = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
+    missing = types.keys() - {c.lower() for c in raw.columns}
+    if missing:
+        raise ValueError(f"missing required columns: {sorted(missing)}")
+    columns, unparsed = [], [F.lit(None).cast("string")]
+    for name in raw.columns:
+        value = F.col(f"`{name}`")
+        if name.lower() in types:
+            parsed = value.try_cast(types[name.lower()])
+            unparsed.append(F.when(value.isNotNull() & parsed.isNull(), F.concat(F.lit(f"{name}="), value)))
+            value = parsed
+        columns.append(value.alias(name))
+    return raw.select(*columns, F.nullif(F.concat_ws("; ", *unparsed), F.lit("")).alias(UNPARSED))
 
 
 def _split(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
@@ -89,15 +106,24 @@ CHECKS = {
 
 
 def ingest(spark: SparkSession, path: str, table: str, store: TableStore,
-           fmt: str = "parquet", tag: str = "ingest") -> DataFrame:
+           fmt: str = "parquet", tag: str | None = None) -> DataFrame:
     """Load a delivery into ``table`` of ``store`` and its rejects into
-    ``<table>_quarantine``.  A rerun with the same ``tag`` after a stop skips the
-    parts already written, so no line is lost or doubled."""
+    ``<table>_quarantine``, replacing the delivery before.  A rerun after a stop skips
+    what is already written for the same ``tag`` (by default one for the delivery's
+    files), so no line is lost or doubled."""
     schema, check = CHECKS[table]
-    accepted, rejected = check(read_delivery(spark, path, schema, fmt))
-    if not store.has_tag(f"{table}_quarantine", tag):
+    tag = tag or files_tag(spark, path)
+    delivery = read_delivery(spark, path, schema, fmt)
+    unfit = None
+    if UNPARSED in delivery.columns:
+        unfit = delivery.where(F.col(UNPARSED).isNotNull()).withColumn(REASON, F.lit("unparsed_value"))
+        delivery = delivery.where(F.col(UNPARSED).isNull()).drop(UNPARSED)
+    accepted, rejected = check(delivery)
+    if unfit is not None:
+        rejected = rejected.unionByName(unfit, allowMissingColumns=True)
+    if store.tag_of(f"{table}_quarantine") != tag:
         store.write(f"{table}_quarantine", rejected, tag)
-    if not store.has_tag(table, tag):
+    if store.tag_of(table) != tag:
         store.write(table, accepted, tag)
     return store.read(table)
 

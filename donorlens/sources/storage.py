@@ -12,6 +12,7 @@ an object store as well as a local path.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS = "_SUCCESS"
 
 
+def files_tag(spark: SparkSession, *paths: str) -> str:
+    """A tag naming the files of some tables (path, size, modification time): the
+    same for a rerun over the same input, another for any new input."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = hashlib.sha1()
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        for st in path.getFileSystem(conf).listStatus(path):
+            seen.update(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}".encode())
+    return seen.hexdigest()[:16]
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -49,7 +61,7 @@ class TableStore:
 
     def has_tag(self, name: str, tag: str) -> bool:
         """Whether a complete version of ``name`` was written with ``tag``."""
-        return any(v.endswith(f"-{tag}") for v in self.versions(name))
+        return any(v.split("-", 1)[1] == tag for v in self.versions(name))
 
     def tag_of(self, name: str) -> str | None:
         done = self.versions(name)

@@ -68,6 +68,6 @@ class Tables:
 
     @cached_property
     def rule_list(self):
-        """The career rules, read once (with a size check) in rule_no order."""
+        """The career rules, read once in rule_no order."""
         from donorlens.functions.rules import load_rules
         return load_rules(self.rules)

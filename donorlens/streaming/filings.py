@@ -14,9 +14,10 @@ same content instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.functions.dates import utc_date
 from donorlens.functions.keys import donor_key
 from donorlens.functions.money import sum_money, total_money
 from donorlens.operators.latest import current_lines
@@ -24,21 +25,20 @@ from donorlens.sources.schemas import CONTRIBUTIONS
 from donorlens.sources.storage import TableStore
 
 LATE_ALERT_DAYS = 365
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINE_KEYS = ["contribution_id", "filed_at"]
 
 
-def utc_date(col: str) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.expr(f"date_from_unix_date(cast(floor(unix_micros({col}) / 86400000000) as int))")
-
-
 def filings_stream(spark: SparkSession, folder: str, glob: str = "contribution_filings*",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Filing files landing in ``folder`` (names matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(CONTRIBUTIONS).option("pathGlobFilter", glob)
+    """Filings landing in ``folder`` as a stream: files whose names match ``glob``, and the
+    part files of folders that do.  The session's state goes to RocksDB, since the keys
+    of all lines are kept."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    reader = spark.readStream.schema(CONTRIBUTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):

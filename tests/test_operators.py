@@ -6,7 +6,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.money import cents, from_cents, sum_money, total_money
-from donorlens.operators.broadcast import sized_broadcast
 from donorlens.operators.latest import first_per_key
 from donorlens.operators.ranking import positions_in_groups
 from donorlens.session import checkpoint_root, materialize
@@ -22,13 +21,6 @@ def test_positions_match_row_number(spark):
     assert got == want
 
 
-def test_sized_broadcast_checks_the_size(spark):
-    small = spark.range(10)
-    assert "broadcast" in small.transform(sized_broadcast)._jdf.queryExecution().logical().toString().lower()
-    over = sized_broadcast(small, max_rows=5)
-    assert "broadcast" not in over._jdf.queryExecution().logical().toString().lower()
-
-
 def test_materialize_round_trips_under_the_checkpoint_folder(spark):
     df = spark.range(100).withColumn("x", F.col("id") * 2)
     out = materialize(df, "unit")
