@@ -39,7 +39,7 @@ from donorlens.llm.tokens import LOWER, distinct, find_words, mix, series, text_
 from donorlens.operators.components import linked_components
 from donorlens.session import materialize
 
-SPARE = 0.12
+SPARE = 0.25  # share of blocks beyond those that may differ, for blocks that are left out
 SHORT = series(4, 1)[0]
 TURNS = 10  # hashes to try; after the last one, all blocks count
 TURN_SEEDS = series(7, TURNS)
@@ -58,7 +58,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
     for i in np.flatnonzero((counts > 0) & (counts < words)):
         own = found.hashes[found.per_text[i]:found.per_text[i + 1]]
         factors = series(5, len(own))
-        sets[i] = mix(np.array([(own * factors).sum() + SHORT * np.uint64(len(own))], np.uint64))
+        sets[i] = mix((own * factors).sum(keepdims=True) + SHORT * np.full(1, len(own), np.uint64))
     return sets
 
 
@@ -88,6 +88,9 @@ class Bands:
 
     def _blocks(self, shingles: np.ndarray, band: int) -> np.ndarray:
         d, bounds = self.sketch(band)
+        size, percent = len(shingles), self.percent
+        partner = min(self.edges[band + 1] - 1, size * 100 // percent)  # the largest similar set of the band
+        own = (size + partner) * (100 - percent) // (100 + percent)  # shingles in which the two can differ
         out = []
         for turn in range(TURNS):
             hashed = np.sort(mix(shingles + TURN_SEEDS[turn])) if turn else shingles
@@ -96,7 +99,7 @@ class Bands:
             block = parity[cuts[1:]] ^ parity[cuts[:-1]]
             place = np.arange(len(block), dtype=np.uint64) + np.uint64((band * TURNS + turn) << 40)
             useful = np.diff(cuts) > (1 if d else 0)
-            enough = useful.sum() > d
+            enough = useful.sum() > own
             if not enough and turn == TURNS - 1:
                 useful[:] = True
             out.append(mix(block ^ mix(place))[useful] & CANDIDATE)
