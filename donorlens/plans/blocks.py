@@ -20,7 +20,6 @@ from donorlens.functions.rules import NO_OCCUPATION, all_matches
 from donorlens.operators.giving import category_breakdown
 from donorlens.plans import builds
 from donorlens.session import run_folder
-from donorlens.sources import ingest, schemas
 from donorlens.sources.storage import TableStore
 from donorlens.sources.tables import Tables
 
@@ -39,14 +38,6 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 TABLE_SCAN_SQL = "select * from contribution_filings"
 
 
-def sheet_source(spark: SparkSession, root: str) -> DataFrame:
-    """Read the election sheet export (Parquet here; CSV exports use fmt='csv')."""
-    return ingest.read_delivery(spark, f"{root}/election_calendar.parquet", schemas.ELECTIONS)
-
-
-SHEET_SOURCE_SQL = "select * from election_calendar"
-
-
 def create_or_replace_table(spark: SparkSession, root: str) -> DataFrame:
     """Store the elections table twice under one name; the second replaces the first."""
     store = TableStore(spark, run_folder(spark, "create_or_replace_table"))

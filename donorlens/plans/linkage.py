@@ -157,9 +157,9 @@ def shared_voter_keys(voters: DataFrame) -> DataFrame:
     """Standard voter keys held by two or more voters, with their voter ids sorted."""
     keyed = voters.select(voter_key().alias("donor_id"), "SOS_VOTERID").where(
         F.col("donor_id").isNotNull())
-    out = keyed.groupBy("donor_id").agg(F.count(F.lit(1)).alias("voter_count"),
-                                        F.array_sort(F.collect_list("SOS_VOTERID")).alias("voter_ids"))
-    return out.where(F.col("voter_count") >= 2)
+    shared = keyed.groupBy("donor_id").agg(F.count(F.lit(1)).alias("voter_count")).where("voter_count >= 2")
+    return (keyed.join(shared, "donor_id").groupBy("donor_id", "voter_count")
+            .agg(F.array_sort(F.collect_list("SOS_VOTERID")).alias("voter_ids")))
 
 
 SHARED_VOTER_KEYS_SQL = f"""
@@ -518,6 +518,6 @@ def fuzzy_donor_voter_linkage(donor_identities: DataFrame, voters: DataFrame,
     voter at or above ``threshold`` is kept (ties to the smaller voter id).
     """
     d, v = fuzzy_identities(donor_identities, voters)
-    pairs = (d.select("*", _blocks("d")).join(v.select("*", _blocks("v")), "_block")
-             .drop("_block").dropDuplicates(["donor_id", "SOS_VOTERID"]))
-    return best_links(pairs, threshold)
+    # A pair that meets in both blocks is scored twice and kept once; scoring before
+    # any shuffle lets only pairs above the threshold leave the join.
+    return best_links(d.select("*", _blocks("d")).join(v.select("*", _blocks("v")), "_block"), threshold)
