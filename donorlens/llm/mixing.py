@@ -2,12 +2,13 @@
 
 The mix is as large as the corpus.  Each source gets a share by its weight,
 but at most ``most`` times its own size; what that leaves over is shared among
-the others by weight.  The mix is dealt out in blocks of equal token counts:
-Sainte-Lague apportionment gives them to the sources with the highest
-quotients target / (2 * blocks + 1), which keeps whole quotas as near to the
-targets as whole numbers can be.  A seeded hash cuts every source into blocks
-of that size, and each source repeats its blocks in turn until its quota is
-filled, so a rerun takes the same documents.
+the others by weight.  A source held at that bound is taken whole, ``most``
+times, however small it is.  The rest of the mix is dealt out to the other
+sources in blocks of equal token counts: Sainte-Lague apportionment gives them
+to the sources with the highest quotients target / (2 * blocks + 1), which
+keeps whole quotas as near to the targets as whole numbers can be.  A seeded
+hash cuts each of these sources into blocks of that size, and it repeats its
+blocks in turn until its quota is filled, so a rerun takes the same documents.
 
 Only tables with a few hundred rows per source are sorted or numbered;
 documents are summed map-side and joined to those.
@@ -28,11 +29,11 @@ ADDED = ["size", "source_size", "target", "copies"]
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
-    """(source, source_size, target) from (source, source_size).
+    """(source, source_size, target, held) from (source, source_size).
 
     Sources in code-point order, NULL last, take ``weights`` in turn.  In order
     of room per weight, a source is held at ``most`` times its size when an even
-    share of what is left would exceed that.
+    share of what is left would exceed that; ``held`` marks these.
     """
     everything = Window.partitionBy(F.lit(0))
     by_name = everything.orderBy(F.col("source").asc_nulls_last())
@@ -48,7 +49,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS)
             .withColumn("free", F.col("share") < F.col("room"))
             .withColumn("level", F.max(F.when(F.col("free"), F.col("share"))).over(everything))
             .select("source", "source_size",
-                    F.when(F.col("free"), F.col("level") * weight).otherwise(cap).cast("double").alias("target")))
+                    F.when(F.col("free"), F.col("level") * weight).otherwise(cap).cast("double").alias("target"),
+                    (~F.col("free")).alias("held")))
 
 
 def block_quotas(targets: DataFrame, blocks_per_source: int = BLOCKS_PER_SOURCE) -> DataFrame:
@@ -80,9 +82,12 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS, seed
     sized = docs.drop(*ADDED).withColumn("size", size)
     known = materialize(sized.select("doc_id", F.col("source").alias("from"), "size"), "sizes")
     sizes = known.groupBy("from").agg(F.sum("size").alias("source_size")).withColumnRenamed("from", "source")
-    quotas = materialize(block_quotas(source_targets(sizes, weights, most))
+    targets = source_targets(sizes, weights, most)
+    whole = targets.where("held").drop("held")
+    quotas = materialize(block_quotas(targets.where("not held")).unionByName(whole, allowMissingColumns=True)
                          .withColumnRenamed("source", "from"), "quotas")
     # A block of a source, by a seeded hash; as many as make them block_size on average.
+    # Sources that are taken whole have no block_size and no quota, and are one block.
     own_blocks = F.greatest(F.round(F.col("source_size") / F.col("block_size")), F.lit(1)).cast("long")
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), own_blocks)
     same_source = lambda left, right: left["source"].eqNullSafe(right["from"])
@@ -95,7 +100,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS, seed
     before = F.coalesce(F.sum("tokens").over(
         Window.partitionBy("from").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last_pass = before + F.col("tokens") / 2 < wanted - passes * F.col("source_size")
-    chosen = materialize(blocks.withColumn("copies", (passes + last_pass.cast("int")).cast("int"))
+    copies = F.when(F.col("quota").isNull(), most).otherwise(passes + last_pass.cast("int")).cast("int")
+    chosen = materialize(blocks.withColumn("copies", copies)
                          .select("from", "block", "source_size", "target", "block_size", "copies"), "blocks")
     per_source = quotas.select("from", own_blocks.alias("own_blocks"))
     placed = sized.join(per_source, same_source(sized, per_source)).drop("from")

@@ -91,3 +91,15 @@ def test_mixing_without_rows_and_with_clashing_columns(spark):
     got = mixing.mix_sources(docs).collect()
     assert sorted((r.doc_id, r.size) for r in got) == [(1, 2), (1, 2), (2, 0)]
     assert mixing.mix_sources(docs.where("false")).count() == 0
+
+
+def test_small_sources_are_taken_whole(spark):
+    """Sources far below a block, of a few blocks, without a name and without words, beside a large one."""
+    small = [(1000, "one", "b"), (1001, "one two", None), (1002, "", "empty")]
+    small += [(2000 + i, "one", "c") for i in range(14)]
+    docs = spark.createDataFrame([(i, "word " * 100, "a") for i in range(100)] + small,
+                                 "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs).collect()
+    assert {r.doc_id: r.copies for r in got if r.source != "a"} == {doc_id: 3 for doc_id, *_ in small}
+    large = [r for r in got if r.source == "a"]
+    assert len(large) == 100 and abs(sum(r.copies * r.size for r in large) - large[0].target) <= 100
