@@ -17,6 +17,7 @@ from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum
 
 TOP_OCCUPATIONS = 100
+COMMON_SHARE = 0.005
 LEAST_SHARE = 0.001
 
 CURRENT_ONLY = """current as (select * exclude (rn) from (
@@ -133,16 +134,19 @@ from current c left join fm on c.donor_occupation = fm.donor_occupation group by
 
 
 def approx_top_occupations(current: DataFrame, top: int = TOP_OCCUPATIONS) -> DataFrame:
-    """The most frequent cleaned occupation texts (trimmed, upper case) that make up at
-    least LEAST_SHARE of the lines with an occupation, with their line counts.  Counts
-    are exact: they combine map-side, the total is one more group among them, and the
-    top is taken on that."""
+    """The ``top`` most frequent cleaned occupation texts (trimmed, upper case) and all
+    others that make up more than COMMON_SHARE of the lines with an occupation, with
+    their line counts; none has less than LEAST_SHARE.  Counts are exact: they combine
+    map-side, the total is one more group among them, and the top is taken on that."""
     text = F.upper(F.regexp_replace(F.col("donor_occupation"), r"^\s+|\s+$", ""))
     counts = (current.select(text.alias("occupation"))
               .where(F.col("occupation").isNotNull() & (F.col("occupation") != ""))
               .rollup("occupation").agg(F.count(F.lit(1)).alias("lines_estimate")))
-    first = counts.orderBy(F.col("lines_estimate").desc(), F.col("occupation").asc_nulls_first()).limit(top + 1)
-    total = F.max("lines_estimate").over(Window.partitionBy(F.lit(0)))  # at most top + 1 rows
-    return (first.withColumn("total", total)
-            .where(F.col("occupation").isNotNull() & (F.col("lines_estimate") >= LEAST_SHARE * F.col("total")))
+    order = [F.col("lines_estimate").desc(), F.col("occupation").asc_nulls_first()]
+    first = counts.orderBy(*order).limit(max(top, round(1 / COMMON_SHARE)) + 1)  # no more texts can be common
+    everything = Window.partitionBy(F.lit(0))  # only the rows of ``first``
+    share = F.col("lines_estimate") / F.max("lines_estimate").over(everything)
+    return (first.withColumn("share", share).withColumn("place", F.row_number().over(everything.orderBy(*order)))
+            .where(F.col("occupation").isNotNull() & (F.col("share") >= LEAST_SHARE)
+                   & ((F.col("place") <= top + 1) | (F.col("share") > COMMON_SHARE)))  # the total has place 1
             .select("occupation", "lines_estimate"))

@@ -152,3 +152,10 @@ def test_fuzzy_blocking_against_all_pairs(spark):
     same = sum(1 for k, got in blocked.items() if got == brute[k])
     assert same == len(blocked)
     assert len(blocked) >= 0.9 * len(brute), (len(blocked), len(brute))
+
+
+def test_top_occupations_list_every_common_text(spark):
+    from donorlens.plans.occupations import approx_top_occupations
+    lines = [(f" job {i}",) for i in range(199) for _ in range(100)] + [(f"rare {i}",) for i in range(50)]
+    got = approx_top_occupations(spark.createDataFrame(lines, "donor_occupation string")).collect()
+    assert {r.occupation: r.lines_estimate for r in got} == {f"JOB {i}": 100 for i in range(199)}
