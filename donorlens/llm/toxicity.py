@@ -22,6 +22,7 @@ from donorlens.llm.tokens import BYTE_VALUES, LOWER, SIGNS, find_words, mix
 BITS = 20
 FACTORS, PASSES, BATCH, RATE = 4, 10, 64, 0.3
 EVIDENCE = 5.0  # standard errors
+PAIR_TEXTS = 100  # labelled texts that hold a term
 START = 1e-2  # first sum of squared slopes, so that rare terms begin with small steps
 PREFIX = 4
 THRESHOLD = 0.5
@@ -51,9 +52,15 @@ def predict(model: Machine, found: Terms) -> np.ndarray:
 
 
 def fit(found: Terms, labels: np.ndarray) -> Machine:
-    """Adaptive gradient steps on the log loss, over the terms that occur in toxic texts
-    more or less often than chance explains.  Both classes weigh the same."""
-    found, used = found.only(np.abs(found.evidence(labels, BITS)) >= EVIDENCE)
+    """Adaptive gradient steps on the log loss.  Both classes weigh the same.
+
+    Terms that occur in toxic texts more or less often than chance explains have a
+    weight and factors.  Other terms that are not rare have factors only: they may be
+    harmless alone and toxic beside another."""
+    telling = np.abs(found.evidence(labels, BITS)) >= EVIDENCE
+    common = np.bincount(found.terms, minlength=1 << BITS) >= PAIR_TEXTS
+    found, used = found.only(telling | common)
+    telling = telling[used]
     random = np.random.default_rng(0)
     weights, factors = np.zeros(len(used)), random.normal(0, 0.01, (len(used), FACTORS))
     squares, factor_squares = np.full(len(used), START), np.full((len(used), FACTORS), START)
@@ -73,7 +80,7 @@ def fit(found: Terms, labels: np.ndarray) -> Machine:
             bias -= RATE * error.sum()
             slope = np.bincount(part.terms, each, len(used))
             squares += slope ** 2
-            weights -= RATE * slope / np.sqrt(squares)
+            weights -= RATE * telling * slope / np.sqrt(squares)
             pull = each[:, None] * (np.repeat(total, np.diff(part.at), 0) - v)
             for f in range(FACTORS):
                 slope = np.bincount(part.terms, pull[:, f], len(used)) + 1e-4 * factors[:, f]

@@ -35,6 +35,23 @@ def test_pairs_of_terms_are_learned(spark):
     assert one < 0.5 and other < 0.5 < both
 
 
+def test_pairs_with_a_term_that_is_harmless_alone(spark):
+    """Made-up texts: as many are toxic with the mention of a group as without it, but one
+    insult is toxic only beside it."""
+    pick, rows, labels = random.Random(5), [], []
+    for i in range(3000):
+        group, insult = i % 2 == 0, pick.random() < 0.3
+        other = not group and pick.random() < 0.3
+        words = [f"{pick.choice('abcdefgh')}{pick.randint(0, 30)}" for _ in range(8)]
+        rows.append((i, " ".join(words + ["rotten"] * insult + ["martians"] * group + ["vile"] * other)))
+        labels.append((i, int(insult and group or other)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    asked = spark.createDataFrame([("rotten",), ("martians",), ("rotten martians",)], "text string")
+    one, other, both = (r.score for r in toxicity.score(asked, model).collect())
+    assert one < 0.5 and other < 0.5 < both
+
+
 def test_odd_rows_and_no_labels(spark):
     for model, label in ((toxicity, "toxic"), (quality, "quality")):
         assert model.scored_documents(spark, data_dir("odd")).where("score is null").count() == 0
