@@ -10,7 +10,7 @@ from donorlens.plans import (approx, builds, giving, linkage, model, occupations
                              voters)
 from donorlens.session import job_folder, materialize
 from donorlens.sources import ingest
-from donorlens.sources.storage import TableStore, files_tag
+from donorlens.sources.storage import TableStore, files_tag, is_file
 from donorlens.sources.tables import Tables
 from donorlens.streaming import filings as streaming
 
@@ -62,7 +62,12 @@ def build_donor_professions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_donors(spark: SparkSession, root: str) -> DataFrame:
-    return _stored(spark, root, "donors", _donors(Tables(spark, root)))
+    """Put the donor profile in place as the coming version of ``donors``, then replace the table
+    with a query that reads it: keyed rows with their profession.  Readers see the old table
+    until that is complete."""
+    t, store = Tables(spark, root), _store(spark, "warehouse", root)
+    store.write("donors", builds.donors(store.stage("donors", builds.donor_profile(t.filings)), t.rule_list), "build")
+    return store.read("donors")
 
 
 def build_donor_careers(spark: SparkSession, root: str) -> DataFrame:
@@ -222,11 +227,11 @@ def donor_key_fragmentation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def giving_by_voter_party(spark: SparkSession, root: str) -> DataFrame:
-    return linkage.giving_by_voter_party(_current(spark, root), build_voterfiles(spark, root))
+    return linkage.giving_by_voter_party(_current(spark, root), builds.voterfiles(Tables(spark, root).voters))
 
 
 def giving_by_age_band(spark: SparkSession, root: str) -> DataFrame:
-    return linkage.giving_by_age_band(_current(spark, root), build_voterfiles(spark, root))
+    return linkage.giving_by_age_band(_current(spark, root), builds.voterfiles(Tables(spark, root).voters))
 
 
 def household_giving(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +296,7 @@ def zip_county_ambiguity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlapping_running_years(spark: SparkSession, root: str) -> DataFrame:
-    return quality.overlapping_running_years(build_elections(spark, root))
+    return quality.overlapping_running_years(builds.elections(Tables(spark, root).calendar))
 
 
 def candidates_without_election(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +367,11 @@ def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- streaming
 def _stream_run(spark: SparkSession, job: str, root: str):
-    folder = job_folder(spark, job, root)
+    """Where the stream over the filings in ``root`` keeps its state.  A folder of filings only
+    gains files, so its state lasts.  A single file can only change by being replaced, which
+    a stream would not notice; each state of it is a stream of its own."""
+    table = f"{root.rstrip('/')}/contribution_filings.parquet"
+    folder = job_folder(spark, job, f"{root.rstrip('/')}/{files_tag(spark, table)}" if is_file(spark, table) else root)
     return folder, TableStore(spark, f"{folder}/tables"), f"{folder}/checkpoint"
 
 

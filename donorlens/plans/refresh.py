@@ -1,9 +1,11 @@
 """Keeping stored tables current: keyed merges of new deliveries, the
 incremental donor refresh, and the restartable full rebuild.
 
-All state lives in a ``TableStore``: every step writes a complete new
-version tagged with what it applied, so a stopped run resumes by skipping
-tagged steps, and a replayed delivery leaves the tables as they were.
+All state lives in a ``TableStore``: every step writes a new version tagged
+with what it applied, so a stopped run resumes by skipping tagged steps, and a
+replayed delivery leaves the tables as they were.  Tables that deliveries are
+merged into are kept in buckets of their key (see ``sources.buckets``), and a
+merge reads and writes only those that its rows fall into.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from donorlens.functions.keys import donor_key
 from donorlens.functions.rules import as_rules
 from donorlens.operators.latest import current_lines
 from donorlens.plans import builds
+from donorlens.session import materialize
+from donorlens.sources.buckets import KeyedTable, append_rows, replace_rows
 from donorlens.sources.storage import TableStore, files_tag
 from donorlens.sources.tables import PARQUET_TABLES, read_table
 
@@ -41,15 +45,16 @@ def merge_voters(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return kept.unionByName(delivery).select(*delivery.columns)
 
 
+TABLE_KEYS = {merge_filings: "contribution_id", merge_voters: "SOS_VOTERID"}
+
+
 def apply_deliveries(store: TableStore, table: str, deliveries, merge) -> DataFrame:
-    """Apply ``(delivery_id, DataFrame)`` pairs in order.  Each merged table is
-    written as a version tagged with its delivery id; deliveries already applied
-    (found by tag) are skipped, so a rerun resumes after the last committed one."""
+    """Apply ``(delivery_id, DataFrame)`` pairs in order.  Each merge is a version
+    tagged with its delivery id; deliveries already applied (found by tag) are
+    skipped, so a rerun resumes after the last committed one."""
+    keyed = KeyedTable(store, table, TABLE_KEYS[merge])
     for delivery_id, batch in deliveries:
-        if store.has_tag(table, delivery_id):
-            continue
-        current = store.read(table) if store.exists(table) else None
-        store.write(table, merge(current, batch), delivery_id)
+        keyed.merge(batch, merge, delivery_id)
     return store.read(table)
 
 
@@ -58,33 +63,26 @@ class DonorRefresher:
     """Keeps the donors table equal to ``builds.donors`` over every line received,
     recomputing only donor keys that appear in a new batch.
 
-    Received lines are kept in ``donor_lines``, one part per batch; then the
-    donors table is rewritten with the touched keys replaced.  Both writes are
-    tagged with the batch id, so a rerun skips what is already complete.
+    Received lines are kept in ``donor_lines`` and the results in ``donors``, both
+    in buckets of the donor key.  Both merges are tagged with the batch id, so a
+    rerun skips what is already complete.
     """
 
     LINES, DONORS = "donor_lines", "donors"
 
     def __init__(self, store: TableStore, rules):
         self.store, self.rules = store, as_rules(rules)
+        self.lines, self.donors = KeyedTable(store, self.LINES, donor_key()), KeyedTable(store, self.DONORS, "donor_id")
 
     def apply(self, batch_id: str, batch: DataFrame) -> DataFrame:
-        store = self.store
-        if store.has_tag(self.DONORS, batch_id):
-            return store.read(self.DONORS)
-        if not store.has_part(self.LINES, batch_id):
-            store.write_part(self.LINES, batch_id, batch, batch_id)
-        all_lines = store.read_parts(self.LINES)
-        touched = batch.select(donor_key().alias("donor_id")).where(
-            F.col("donor_id").isNotNull()).distinct()
-        lines = (all_lines.withColumn("_k", donor_key())
-                 .join(touched.withColumnRenamed("donor_id", "_k"), "_k", "left_semi").drop("_k"))
-        fresh = builds.donors(builds.donor_profile(lines), self.rules)
-        if store.exists(self.DONORS):
-            kept = store.read(self.DONORS).join(touched, "donor_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        store.write(self.DONORS, fresh, batch_id)
-        return store.read(self.DONORS)
+        if not self.store.has_tag(self.DONORS, batch_id):
+            keyed = batch.where(donor_key().isNotNull())
+            self.lines.merge(keyed, append_rows, batch_id)
+            touched = keyed.select(donor_key().alias("_k")).distinct()
+            lines = self.lines.read_for(keyed).withColumn("_k", donor_key()).join(touched, "_k", "left_semi").drop("_k")
+            fresh = materialize(builds.donors(builds.donor_profile(lines), self.rules), "donors")
+            self.donors.merge(fresh, replace_rows("donor_id"), batch_id)
+        return self.store.read(self.DONORS)
 
     def run(self, batches) -> DataFrame:
         out = None

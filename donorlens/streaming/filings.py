@@ -7,9 +7,9 @@ dedup keys live in the state store (RocksDB by default in
 ``donorlens.session``), partitioned across the shuffle partitions.
 
 Sinks are exactly-once: file sinks keep their own commit log, and
-``foreachBatch`` sinks write versions tagged with the micro-batch id into
-a ``TableStore``, so a micro-batch replayed after a restart rewrites the
-same content instead of adding to it.
+``foreachBatch`` sinks merge each micro-batch into keyed tables under its id,
+so one that is replayed after a restart changes nothing.  A merge touches only
+the buckets of its keys (see ``sources.buckets``).
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from donorlens.functions.dates import utc_date
 from donorlens.functions.keys import donor_key
-from donorlens.functions.money import sum_money, total_money
+from donorlens.functions.money import cents, from_cents, total_money
 from donorlens.operators.latest import current_lines
+from donorlens.session import materialize
+from donorlens.sources.buckets import KeyedTable, replace_rows
 from donorlens.sources.schemas import CONTRIBUTIONS
 from donorlens.sources.storage import TableStore
 
 LATE_ALERT_DAYS = 365
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINE_KEYS = ["contribution_id", "filed_at"]
+RECEIPT_KEYS = ["committee_name", "filed_date"]
 
 
 def filings_stream(spark: SparkSession, folder: str, glob: str = "contribution_filings*",
@@ -73,16 +76,6 @@ def late_filing_alerts(stream: DataFrame, sink: str, checkpoint: str,
 
 
 # ----------------------------------------------- keyed tables via batches
-def _merge_rows(store: TableStore, table: str, updates: DataFrame, keys: list[str], tag: str):
-    """Replace stored rows whose ``keys`` appear in ``updates``; write as a tagged version."""
-    if store.has_tag(table, tag):
-        return
-    if store.exists(table):
-        kept = store.read(table).join(updates.select(*keys), keys, "left_anti")
-        updates = kept.unionByName(updates)
-    store.write(table, updates, tag)
-
-
 def committee_daily_receipts(stream: DataFrame, store: TableStore, checkpoint: str,
                              available_now: bool = True):
     """Lines and dollars per committee and UTC filing day, kept current in
@@ -93,9 +86,10 @@ def committee_daily_receipts(stream: DataFrame, store: TableStore, checkpoint: s
              .agg(F.count(F.lit(1)).alias("lines"),
                   total_money(F.col("contribution_amount")).alias("dollars")))
 
+    table = KeyedTable(store, "committee_daily_receipts", *RECEIPT_KEYS)
+
     def sink(batch: DataFrame, batch_id: int):
-        _merge_rows(store, "committee_daily_receipts", batch, ["committee_name", "filed_date"],
-                    f"b{batch_id}")
+        table.merge(materialize(batch, "receipts"), replace_rows(*RECEIPT_KEYS), f"b{batch_id}")
 
     return _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -112,15 +106,17 @@ def new_donor_alerts(stream: DataFrame, store: TableStore, checkpoint: str,
     per_key = (stream.dropDuplicates(LINE_KEYS)
                .withColumn("donor_id", donor_key()).where(F.col("donor_id").isNotNull())
                .groupBy("donor_id").agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("lines")))
+    donors = KeyedTable(store, "new_donors", "donor_id")
+
     def sink(batch: DataFrame, batch_id: int):
-        rows = batch.select("donor_id", "_first.first_filed_at", "_first.contribution_id",
-                            "_first.committee_name", "_first.contribution_amount", "lines")
+        rows = materialize(batch.select("donor_id", "_first.first_filed_at", "_first.contribution_id",
+                                        "_first.committee_name", "_first.contribution_amount", "lines"), "donors")
         part = f"b{batch_id}"
-        if not store.has_part("new_donor_alerts", part):
-            seen = store.read_parts("new_donor_alerts", exclude=part)
+        if not store.has_part("new_donor_alerts", part):  # new_donors holds the keys of all earlier batches
+            seen = donors.read_for(rows)
             fresh = rows if seen is None else rows.join(seen.select("donor_id"), "donor_id", "left_anti")
             store.write_part("new_donor_alerts", part, fresh, part)
-        _merge_rows(store, "new_donors", rows, ["donor_id"], part)
+        donors.merge(rows, replace_rows("donor_id"), part)
 
     return _run(per_key.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -129,36 +125,70 @@ class RunningTotals:
     """Per-donor totals over current lines, where an amendment (same id, later
     filed_at) replaces its earlier version and may move the id to another key.
 
-    Received lines are kept in ``received``, one part per micro-batch.  For a
-    batch, the touched keys are the keys of its lines and of every stored version
-    of the same ids; only those keys are recomputed, and the ``donor_totals``
-    table is rewritten with them replaced, as a version tagged with the batch id.
+    The current version of every contribution is kept in buckets of its id.  A batch
+    is compared with the versions it replaces, and what that changes per donor key is
+    written down before anything else, so that a batch that stops half-way goes on
+    with the same changes.  They are then added to the keys' sums; history is not read.
     """
 
     def __init__(self, store: TableStore):
         self.store = store
+        self.current = KeyedTable(store, "current_versions", "contribution_id")
+        self.sums = KeyedTable(store, "donor_sums", "donor_id")
+        self.totals = KeyedTable(store, "donor_totals", "donor_id")
 
     def apply(self, batch: DataFrame, batch_id) -> None:
         store, tag = self.store, f"b{batch_id}"
         if store.has_tag("donor_totals", tag):
             return
-        if not store.has_part("received", tag):
-            store.write_part("received", tag, batch, tag)
-        lines = store.read_parts("received").withColumn("donor_id", donor_key())
-        ids = batch.select("contribution_id").distinct()
-        touched = (lines.join(ids, "contribution_id", "left_semi").select("donor_id")
-                   .where(F.col("donor_id").isNotNull()).distinct())
-        keyed = lines.join(touched, "donor_id", "left_semi")
-        last = keyed.groupBy("donor_id").agg(F.max("filed_at").alias("last_filed"))
-        versions = lines.join(keyed.select("contribution_id").distinct(), "contribution_id", "left_semi")
-        current = current_lines(versions).join(touched, "donor_id", "left_semi")
-        fresh = (current.groupBy("donor_id")
-                 .agg(F.count("contribution_amount").alias("gifts"),
-                      sum_money(F.col("contribution_amount")).alias("dollars"))
-                 .join(last, "donor_id"))
-        if store.exists("donor_totals"):
-            fresh = store.read("donor_totals").join(touched, "donor_id", "left_anti").unionByName(fresh)
-        store.write("donor_totals", fresh, tag)
+        received = materialize(batch.select(*LINE_KEYS, donor_key().alias("donor_id"),
+                                            cents(F.col("contribution_amount")).alias("cents")), "received")
+        if not store.has_part("changes", tag):
+            store.write_part("changes", tag, self._changes(received), tag)
+        changes = store.read(f"changes/{tag}")
+        self.current.merge(received, latest_versions, tag)
+        self.sums.merge(changes, add_changes, tag)
+        sums = self.sums.read_for(changes).join(changes.select("donor_id"), "donor_id", "left_semi")
+        fresh = sums.select("donor_id", "lines", "gifts", F.when(F.col("gifts") > 0, from_cents(F.col("cents"))).alias("dollars"),
+                            "last_filed")
+        self.totals.merge(fresh, replace_totals, tag)
+
+    def _changes(self, received: DataFrame) -> DataFrame:
+        """(donor_id, lines, gifts, cents, last_filed): what the lines add to each donor key."""
+        stored = self.current.read_for(received)
+        before = None if stored is None else stored.join(received.select("contribution_id").distinct(),
+                                                         "contribution_id", "left_semi")
+        signed = latest_versions(before, received).withColumn("sign", F.lit(1))
+        if before is not None:
+            signed = signed.unionByName(before.withColumn("sign", F.lit(-1)))
+        signed = signed.select("donor_id", "sign", F.when(F.col("cents").isNotNull(), F.col("sign")).alias("gift"),
+                               (F.col("cents") * F.col("sign")).alias("cents"), F.lit(None).cast("timestamp").alias("filed_at"))
+        filed = received.select("donor_id", F.lit(0).alias("sign"), F.lit(0).alias("gift"),
+                                F.lit(0).cast("long").alias("cents"), "filed_at")
+        return _summed(signed.unionByName(filed).where("donor_id is not null").select(
+            "donor_id", F.col("sign").cast("long").alias("lines"), F.coalesce("gift", F.lit(0)).cast("long").alias("gifts"),
+            F.coalesce("cents", F.lit(0)).cast("long").alias("cents"), F.col("filed_at").alias("last_filed")))
+
+
+def latest_versions(stored: DataFrame | None, received: DataFrame) -> DataFrame:
+    return current_lines(received if stored is None else stored.unionByName(received))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("donor_id").agg(*(F.sum(c).alias(c) for c in ("lines", "gifts", "cents")),
+                                        F.max("last_filed").alias("last_filed"))
+
+
+def add_changes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    return changes if stored is None else _summed(stored.unionByName(changes))
+
+
+def replace_totals(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Replace the totals of the rows' donors; a key without a current line is left out."""
+    fresh = rows.where("lines > 0").drop("lines")
+    if stored is None:
+        return fresh
+    return stored.join(rows.select("donor_id"), "donor_id", "left_anti").unionByName(fresh)
 
 
 def donor_running_totals(stream: DataFrame, store: TableStore, checkpoint: str,

@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,21 @@ def test_streams_read_folder_tables_and_do_not_repeat_after_a_restart(spark, tab
     assert len(first) == job(spark, data_dir("sf0.001")).count()
 
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda f: f.__name__)
+def test_streams_notice_a_file_that_is_replaced(spark, scratch, job):
+    whole = f"{data_dir('sf0.001')}/contribution_filings.parquet"
+    duckdb.sql(f"copy (from '{whole}' where contribution_id % 2 = 0) to '{scratch}/contribution_filings.parquet'")
+    half = rows(job(spark, scratch))
+    shutil.copy(whole, f"{scratch}/contribution_filings.parquet")
+    assert len(half) < len(rows(job(spark, scratch))) == job(spark, data_dir("sf0.001")).count()
+
+
+def test_reports_leave_the_warehouse_alone(spark, tables):
+    for report in (jobs.giving_by_voter_party, jobs.giving_by_age_band, jobs.overlapping_running_years):
+        report(spark, tables).collect()
+    assert not TableStore(spark, job_folder(spark, "warehouse", tables)).folders(job_folder(spark, "warehouse", tables))
+
+
 def test_builds_store_their_table_and_keep_the_old_one_if_a_write_fails(spark, tables):
     built = rows(jobs.build_donors(spark, tables))
     store = TableStore(spark, job_folder(spark, "warehouse", tables))
@@ -50,6 +66,14 @@ def test_builds_store_their_table_and_keep_the_old_one_if_a_write_fails(spark, t
     assert rows(store.read("donors")) == built
 
 
+def test_a_stopped_donors_build_leaves_the_old_table(spark, tables, monkeypatch):
+    built = rows(jobs.build_donors(spark, tables))
+    monkeypatch.setattr(jobs.builds, "donors", lambda *_: spark.range(3).select(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception):
+        jobs.build_donors(spark, tables)
+    assert rows(TableStore(spark, job_folder(spark, "warehouse", tables)).read("donors")) == built
+
+
 def test_tags_are_compared_whole_and_new_deliveries_replace_old_ones(spark, tables, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     store.write("t", spark.range(1), "delivery-1")
