@@ -23,6 +23,7 @@ from donorlens.llm.tokens import distinct, text_blocks
 
 SAMPLE = 20_000
 FOLDS = 5
+EVIDENCE, ENOUGH_LABELS = 5.0, 4_000  # standard errors, asked of a term where so many texts are labelled
 
 
 @dataclass
@@ -56,6 +57,12 @@ class Terms:
         return (ones - count * share) / np.sqrt(np.maximum(count * share * (1 - share), 1e-9))
 
 
+def evidence_bound(texts: int) -> float:
+    """The standard errors by which a term must tell the classes apart.  Small samples
+    hold fewer terms that pass by chance and give true ones less room, so they ask for less."""
+    return EVIDENCE * min(1.0, (texts / ENOUGH_LABELS) ** 0.15)
+
+
 #: terms_of(bytes, offsets) of a block of texts
 TermsOf = Callable[[np.ndarray, np.ndarray], Terms]
 
@@ -120,5 +127,10 @@ def score(docs: DataFrame, model, terms_of: TermsOf, predict: Callable[..., np.n
     return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
+def unless_unknown(scores: np.ndarray, found: Terms, known: np.ndarray, share: float) -> np.ndarray:
+    """``scores``, but the labelled texts' ``share`` for a text without any term that the model knows."""
+    return np.where(found.sums(known[found.terms].astype(np.int64)) > 0, scores, share)
+
+
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))

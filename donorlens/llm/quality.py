@@ -22,7 +22,7 @@ from donorlens.llm.tokens import BLANKS, SAME, SIGNS, Words, find_words, series
 
 BITS, GRAMS = 20, (1, 2)
 ALPHA, BETA, SPARSE, SMALL = 0.3, 1.0, 0.5, 1.0  # step size and its delay; pulls to zero and to small weights
-PASSES, BATCH, EVIDENCE = 10, 64, 5.0  # evidence in standard errors
+PASSES, BATCH = 10, 64
 THRESHOLD = 0.3
 REPEATED, CAPITALS = series(6, 2)
 UPPER, LOWERED = (SAME >= ord("A")) & (SAME <= ord("Z")), (SAME >= ord("a")) & (SAME <= ord("z"))
@@ -32,6 +32,7 @@ UPPER, LOWERED = (SAME >= ord("A")) & (SAME <= ord("Z")), (SAME >= ord("a")) & (
 class Regression:
     bias: float
     weights: np.ndarray
+    share: float  # of good texts among the labelled ones
 
 
 def read_runs(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -57,13 +58,14 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> Terms:
 
 
 def predict(model: Regression, found: Terms) -> np.ndarray:
-    return logistic(model.bias + found.sums(model.weights[found.terms]))
+    scores = logistic(model.bias + found.sums(model.weights[found.terms]))
+    return learning.unless_unknown(scores, found, model.weights != 0, model.share)
 
 
 def fit(found: Terms, labels: np.ndarray) -> Regression:
     """Follow the regularised leader in small batches, over the n-grams that occur
     in good texts more or less often than chance explains."""
-    found, used = found.only(np.abs(found.evidence(labels, BITS)) >= EVIDENCE)
+    found, used = found.only(np.abs(found.evidence(labels, BITS)) >= learning.evidence_bound(len(labels)))
     random = np.random.default_rng(0)
     lead, squares = np.zeros(len(used)), np.zeros(len(used))
     bias, bias_squares = 0.0, 0.0
@@ -82,7 +84,7 @@ def fit(found: Terms, labels: np.ndarray) -> Regression:
             squares[terms] = grown
             bias_squares += error.sum() ** 2
             bias -= ALPHA * error.sum() / (BETA + np.sqrt(bias_squares))
-    model = Regression(bias, np.zeros(1 << BITS, np.float32))
+    model = Regression(bias, np.zeros(1 << BITS, np.float32), float(labels.mean()))
     model.weights[used] = leader(lead, squares)
     return model
 

@@ -21,8 +21,7 @@ from donorlens.llm.tokens import BYTE_VALUES, LOWER, SIGNS, find_words, mix
 
 BITS = 20
 FACTORS, PASSES, BATCH, RATE = 4, 10, 64, 0.3
-EVIDENCE = 5.0  # standard errors
-PAIR_TEXTS = 100  # labelled texts that hold a term
+PAIR_TEXTS, PAIR_SHARE = 100, 0.03  # labelled texts that hold a term; of a small sample, this share and 5
 START = 1e-2  # first sum of squared slopes, so that rare terms begin with small steps
 PREFIX = 4
 THRESHOLD = 0.5
@@ -33,6 +32,7 @@ class Machine:
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    share: float  # of toxic texts among the labelled ones
 
 
 def terms_of(data: np.ndarray, offsets: np.ndarray) -> Terms:
@@ -48,7 +48,8 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> Terms:
 def predict(model: Machine, found: Terms) -> np.ndarray:
     v = model.factors[found.terms]
     pairs = ((found.sums(v) ** 2) - found.sums(v ** 2)).sum(1) / 2
-    return logistic(model.bias + found.sums(model.weights[found.terms]) + pairs)
+    scores = logistic(model.bias + found.sums(model.weights[found.terms]) + pairs)
+    return learning.unless_unknown(scores, found, model.factors.any(1), model.share)
 
 
 def fit(found: Terms, labels: np.ndarray) -> Machine:
@@ -57,8 +58,8 @@ def fit(found: Terms, labels: np.ndarray) -> Machine:
     Terms that occur in toxic texts more or less often than chance explains have a
     weight and factors.  Other terms that are not rare have factors only: they may be
     harmless alone and toxic beside another."""
-    telling = np.abs(found.evidence(labels, BITS)) >= EVIDENCE
-    common = np.bincount(found.terms, minlength=1 << BITS) >= PAIR_TEXTS
+    telling = np.abs(found.evidence(labels, BITS)) >= learning.evidence_bound(len(labels))
+    common = np.bincount(found.terms, minlength=1 << BITS) >= min(PAIR_TEXTS, 5 + PAIR_SHARE * len(labels))
     found, used = found.only(telling | common)
     telling = telling[used]
     random = np.random.default_rng(0)
@@ -86,7 +87,8 @@ def fit(found: Terms, labels: np.ndarray) -> Machine:
                 slope = np.bincount(part.terms, pull[:, f], len(used)) + 1e-4 * factors[:, f]
                 factor_squares[:, f] += slope ** 2
                 factors[:, f] -= 0.1 * RATE * slope / np.sqrt(factor_squares[:, f])
-    full = Machine(bias, np.zeros(1 << BITS, np.float32), np.zeros((1 << BITS, FACTORS), np.float32))
+    full = Machine(bias, np.zeros(1 << BITS, np.float32), np.zeros((1 << BITS, FACTORS), np.float32),
+                   float(labels.mean()))
     full.weights[used], full.factors[used] = weights, factors
     return full
 
