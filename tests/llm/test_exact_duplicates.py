@@ -2,7 +2,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from donorlens.llm.exact_duplicates import duplicate_documents, exact_duplicates
+from donorlens.llm.exact_duplicates import duplicate_documents, exact_duplicates, only_marked
 from tests.conftest import data_dir
 
 
@@ -35,6 +35,9 @@ def test_odd_rows(spark):
     assert exact_duplicates(docs.where("false")).count() == 0
 
 
-def test_copies_are_counted_before_they_are_shuffled(spark):
-    plan = exact_duplicates(spark.range(10).selectExpr("id as doc_id", "'same' as text"))
-    assert {r.group_size for r in plan.collect()} == {10}
+def test_only_texts_that_may_have_copies_are_sent(spark):
+    texts = spark.range(-5000, 5000).selectExpr("xxhash64(id) as key", "id")
+    shared = texts.where("id % 100 = 0").select("key")
+    sent = {r.id for r in only_marked(texts, shared).collect()}
+    assert set(range(-5000, 5000, 100)) <= sent and len(sent) < 110
+    assert only_marked(texts, shared.where("false")).count() == 0
