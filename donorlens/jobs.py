@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
-from donorlens.plans import (approx, builds, giving, linkage, model, occupations, quality, refresh,
-                             voters)
+from donorlens.plans import (approx, builds, committees, forecasts, gift_checks, giving, history, linkage, model,
+                             occupations, outreach, quality, refresh, voters)
 from donorlens.session import job_folder, materialize
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore, files_tag, is_file
@@ -433,3 +433,64 @@ def upsert_contribution_filings(spark: SparkSession, root: str) -> DataFrame:
     return refresh.apply_deliveries(store, refresh.CURRENT_FILINGS,
                                     [(files_tag(spark, f"{root}/contribution_filings.parquet"), Tables(spark, root).filings)],
                                     refresh.merge_filings)
+
+
+# -------------------------------------------------------------- committees
+def committee_donor_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return committees.committee_donor_overlap(_current(spark, root))
+
+
+def committee_donor_overlap_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return committees.committee_donor_overlap_estimate(_current(spark, root))
+
+
+def committee_partisan_lean(spark: SparkSession, root: str) -> DataFrame:
+    return committees.committee_partisan_lean(_current(spark, root))
+
+
+# ------------------------------------------------- history and model tables
+def build_contribution_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the filings, as one delivery, into the table of all versions."""
+    store = _store(spark, "build_contribution_history", root)
+    return refresh.apply_deliveries(store, history.HISTORY, [
+        (files_tag(spark, f"{root}/contribution_filings.parquet"), Tables(spark, root).filings)], history.merge_versions)
+
+
+def build_cycle_model_data(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _stored(spark, root, "cycle_model_data", history.cycle_model_data(t.voters, t.filings))
+
+
+# ----------------------------------------------- checks, pace and forecasts
+def contribution_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return gift_checks.contribution_limit_breaches(_current(spark, root))
+
+
+def suspected_double_reports(spark: SparkSession, root: str) -> DataFrame:
+    return gift_checks.suspected_double_reports(_current(spark, root))
+
+
+def race_fundraising_pace(spark: SparkSession, root: str) -> DataFrame:
+    return forecasts.race_fundraising_pace(_current_contributions(spark, root))
+
+
+def donor_giving_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Store the forecasts, and their error per cycle in the table donor_giving_forecast_errors."""
+    store = _store(spark, "donor_giving_forecast", root)
+    store.write("donor_giving_forecast", forecasts.donor_giving_forecast(_current(spark, root)), "forecast")
+    store.write("donor_giving_forecast_errors", forecasts.forecast_errors(store.read("donor_giving_forecast")), "errors")
+    return store.read("donor_giving_forecast")
+
+
+# ---------------------------------------------------------------- outreach
+def household_prospects(spark: SparkSession, root: str) -> DataFrame:
+    return outreach.household_prospects(_current(spark, root), Tables(spark, root).voters)
+
+
+def likely_voter_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Store the scores, and their ranking quality on held-out voters in the table likely_voter_holdout."""
+    scores, ranking = outreach.likely_voter_scores(Tables(spark, root).voters)
+    store = _store(spark, "likely_voter_scores", root)
+    store.write("likely_voter_scores", scores, "scores")
+    store.write("likely_voter_holdout", spark.createDataFrame([(ranking,)], "ranking_quality double"), "quality")
+    return store.read("likely_voter_scores")

@@ -19,6 +19,22 @@ from donorlens.session import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def running_totals(df: DataFrame, group: list[str], order: list[Column], value: str) -> DataFrame:
+    """``df`` with position (1, 2, ... in its ``group`` under ``order``) and total, the sum of ``value``
+    up to each row.  A group is cut where the sorted rows are cut; each slice is added up by
+    itself and starts from the sum of those before it, so no task needs a whole group."""
+    rows = materialize(df.orderBy(*group, *order).withColumn("_pid", F.spark_partition_id())
+                       .withColumn("_idx", F.monotonically_increasing_id()), "sorted")
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy(*group, "_pid").agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    starts = slices.select(*group, "_pid", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_sum", "_n")))
+    own = Window.partitionBy(*group, "_pid").orderBy("_idx")
+    return (rows.withColumn("position", F.row_number().over(own))
+            .withColumn("total", F.sum(value).over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .join(starts, [*group, "_pid"]).withColumn("position", F.col("position") + F.col("_n_before"))
+            .withColumn("total", F.col("total") + F.col("_sum_before")).drop("_pid", "_idx", "_sum_before", "_n_before"))
+
+
 def positions_in_groups(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row within its ``group``
     under ``order`` (ties broken by that order only, like ``row_number``)."""

@@ -222,7 +222,7 @@ def candidate_receipts(current_contributions: DataFrame) -> DataFrame:
         ratio(F.sum(cents(amount())), F.count(amount()) * 100).alias("avg_gift"))
 
 
-def _current_contributions_sql() -> str:
+def current_contributions_sql() -> str:
     return builds.CONTRIBUTIONS_SQL.replace(
         "from contribution_filings f", "from current f").replace(
         "from contribution_filings)", "from current)")
@@ -239,7 +239,7 @@ select * from current
 
 CANDIDATE_RECEIPTS_SQL = f"""
 with {CURRENT_ONLY},
-c as ({_current_contributions_sql()})
+c as ({current_contributions_sql()})
 select candidate_id, election_id, sum(contribution_amount) as dollars, count(*) as gifts,
        count(distinct donor_id) as donors, avg(contribution_amount)::double as avg_gift
 from c where candidate_id is not null and election_id is not null group by 1, 2
@@ -262,7 +262,7 @@ def election_fundraising_summary(current_contributions: DataFrame, calendar: Dat
 
 ELECTION_FUNDRAISING_SUMMARY_SQL = f"""
 with {CURRENT_ONLY},
-c as ({_current_contributions_sql()}),
+c as ({current_contributions_sql()}),
 p as (select election_id, count(distinct candidate_id) as candidates,
              sum(contribution_amount) as dollars, count(*) as gifts,
              count(distinct donor_id) as donors

@@ -19,6 +19,7 @@ from donorlens.functions.keys import donor_key
 from donorlens.functions.rules import as_rules
 from donorlens.operators.latest import current_lines
 from donorlens.plans import builds
+from donorlens.plans.history import merge_versions
 from donorlens.session import materialize
 from donorlens.sources.buckets import KeyedTable, append_rows, replace_rows
 from donorlens.sources.storage import TableStore, files_tag
@@ -45,7 +46,7 @@ def merge_voters(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return kept.unionByName(delivery).select(*delivery.columns)
 
 
-TABLE_KEYS = {merge_filings: "contribution_id", merge_voters: "SOS_VOTERID"}
+TABLE_KEYS = {merge_filings: "contribution_id", merge_versions: "contribution_id", merge_voters: "SOS_VOTERID"}
 
 
 def apply_deliveries(store: TableStore, table: str, deliveries, merge) -> DataFrame:
