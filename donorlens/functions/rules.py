@@ -1,8 +1,9 @@
-"""Ordered occupation rules as Column expressions.
+"""Ordered occupation rules, as a join and as Column expressions.
 
 Rules are (rule_no, token, career) rows; a token is a regular expression
 searched for anywhere in the text, case-sensitively unless it carries an
-inline flag.  Rule tables are kept by hand, so they are read once and become a
+inline flag.  Reports over distinct texts join them with the rules table.  Builds
+that label a row where it lies read the hand-kept rules once and turn them into a
 single expression that runs on every executor.
 """
 
@@ -36,29 +37,27 @@ def as_rules(rules) -> list[Rule]:
     return [r if isinstance(r, Rule) else Rule(*r) for r in rules]
 
 
-def _interpreted(text: Column, rule_expr) -> Column:
-    """``rule_expr(text)``, evaluated inside a lambda.  Spark generates no code for those,
-    so the number of rules is not limited by the size of a generated method."""
-    return F.get(F.transform(F.array(text), rule_expr), F.lit(0))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _for_text(text: Column, sql: str) -> Column:
+    """The SQL expression ``sql`` for the text ``t``.  As one parsed expression, thousands of rules
+    are planned in seconds; inside a lambda Spark generates no code for it, so the number of
+    rules is not limited by the size of a generated method."""
+    return F.get(F.call_function("transform", F.array(text), F.expr(f"t -> {sql}")), F.lit(0))
+
+
+def _entry(rule: Rule) -> str:
+    return f"named_struct('rule_no', {rule.rule_no}L, 'career', {_quoted(rule.career)})"
 
 
 def first_match(text: Column, rules, default: str = UNKNOWN) -> Column:
     """struct(rule_no, career) of the first rule whose token occurs in ``text``;
     (NULL, ``default``) when the text is NULL or nothing matches."""
-    fallback = F.struct(F.lit(None).cast("bigint").alias("rule_no"),
-                        F.lit(default).alias("career"))
-    listed = as_rules(rules)
-    if not listed:
-        return fallback
-
-    def choose(t: Column) -> Column:
-        expr = F
-        for rule in listed:
-            expr = expr.when(t.rlike(rule.token), F.struct(F.lit(rule.rule_no).cast("bigint").alias("rule_no"),
-                                                           F.lit(rule.career).alias("career")))
-        return expr.otherwise(fallback)
-
-    return _interpreted(text, choose)
+    fallback = f"named_struct('rule_no', cast(null as bigint), 'career', {_quoted(default)})"
+    cases = " ".join(f"when t rlike {_quoted(r.token)} then {_entry(r)}" for r in as_rules(rules))
+    return _for_text(text, f"case {cases} else {fallback} end" if cases else fallback)
 
 
 def first_match_label(text: Column, rules, default: str = UNKNOWN) -> Column:
@@ -68,17 +67,24 @@ def first_match_label(text: Column, rules, default: str = UNKNOWN) -> Column:
 def all_matches(text: Column, rules) -> Column:
     """Array of struct(rule_no, career) for every rule whose token occurs in ``text``,
     in rule order; empty for a NULL text."""
-    listed = as_rules(rules)
-    if not listed:
-        return F.array().cast("array<struct<rule_no:bigint,career:string>>")
+    cases = ", ".join(f"case when t rlike {_quoted(r.token)} then {_entry(r)} end" for r in as_rules(rules))
+    return _for_text(text, f"array_compact(array({cases}))") if cases else F.array().cast(
+        "array<struct<rule_no:bigint,career:string>>")
+
+
+def matching_rules(texts: DataFrame, rules: DataFrame, text: str = "donor_occupation") -> DataFrame:
+    """(``text``, rule_no, career) for every distinct text of ``texts`` and every row of ``rules`` whose
+    token occurs in it.  The rules stay a table, which Spark sends to the texts by its size; every
+    text is tested once however many lines have it."""
+    spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small texts, much work for each
+    distinct = texts.select(text).where(F.col(text).isNotNull()).distinct().repartition(spread, text)
+    return distinct.join(rules.select("rule_no", "token", "career"), F.expr(f"rlike({text}, token)")).drop("token")
 
-    def hits(t: Column) -> Column:
-        entries = F.array(*[F.struct(F.lit(r.rule_no).cast("bigint").alias("rule_no"), F.lit(r.career).alias("career"),
-                                     F.coalesce(t.rlike(r.token), F.lit(False)).alias("hit")) for r in listed])
-        return F.transform(F.filter(entries, lambda e: e["hit"]),
-                           lambda e: F.struct(e["rule_no"].alias("rule_no"), e["career"].alias("career")))
 
-    return _interpreted(text, hits)
+def first_rules(texts: DataFrame, rules: DataFrame, text: str = "donor_occupation") -> DataFrame:
+    """(``text``, rule_no, career): the matching rule with the smallest number, for texts that have one."""
+    return (matching_rules(texts, rules, text).groupBy(text).agg(F.min(F.struct("rule_no", "career")).alias("first"))
+            .select(text, "first.*"))
 
 
 # Default profession rules of the donor build: (label, patterns), tried top to

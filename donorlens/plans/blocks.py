@@ -16,7 +16,7 @@ from donorlens.functions.cycles import report_year, report_year_text
 from donorlens.functions.elections import history_value
 from donorlens.functions.keys import candidate_key, donor_key, normalized_district, voter_key
 from donorlens.functions.money import MONEY, sum_money, total_money
-from donorlens.functions.rules import NO_OCCUPATION, all_matches
+from donorlens.functions.rules import NO_OCCUPATION, matching_rules
 from donorlens.operators.giving import category_breakdown
 from donorlens.plans import builds
 from donorlens.session import run_folder
@@ -255,9 +255,7 @@ from contribution_filings f where donor_state = 'OH' and exists (
 def join_regex_theta(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct occupation paired with every rule whose token it contains."""
     t = Tables(spark, root)
-    occ = t.filings.select("donor_occupation").where(F.col("donor_occupation").isNotNull()).distinct()
-    return (occ.select("donor_occupation", F.explode(all_matches(F.col("donor_occupation"), t.rule_list))
-                       .alias("_m")).select("donor_occupation", "_m.rule_no", "_m.career"))
+    return matching_rules(t.filings, t.rules)
 
 
 JOIN_REGEX_THETA_SQL = """

@@ -2,13 +2,14 @@
 
 import os
 import shutil
+import time
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from donorlens import jobs
-from donorlens.functions.rules import Rule, first_match_label
+from donorlens.functions.rules import Rule, first_match_label, first_rules
 from donorlens.plans import occupations, quality
 from donorlens.session import job_folder
 from donorlens.sources import ingest, schemas
@@ -101,9 +102,13 @@ def test_csv_columns_are_found_by_name_and_unfit_values_set_aside(spark, scratch
 
 
 def test_thousands_of_rules(spark):
-    rules = [Rule(i, f"^JOB{i}$", f"career {i}") for i in range(3000)]
-    df = spark.createDataFrame([("JOB2999",), ("JOB3",), ("none",)], "t string")
-    assert [r[0] for r in df.select(first_match_label(F.col("t"), rules)).collect()] == ["career 2999", "career 3", "UNK"]
+    rules = [Rule(i, f"^JOB{i}\\b'?$", f"job's {i}") for i in range(6000)]
+    df = spark.createDataFrame([("JOB5999'",), ("JOB3",), ("none",)], "t string")
+    start = time.time()
+    assert [r[0] for r in df.select(first_match_label(F.col("t"), rules)).collect()] == ["job's 5999", "job's 3", "UNK"]
+    assert time.time() - start < 30
+    table = spark.createDataFrame([(r.rule_no, r.token, r.career) for r in rules], "rule_no long, token string, career string")
+    assert {r.t: r.rule_no for r in first_rules(df, table, "t").collect()} == {"JOB5999'": 5999, "JOB3": 3}
 
 
 def test_reports_in_another_time_zone_and_with_a_floor(spark):
