@@ -29,7 +29,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How this vocabulary's texts are cut into pieces: endings, words, numbers, signs and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int32(2**31 - 1)
-WIDTHS = (2, 4, 8, 16, 32, 64)  # longer pieces are merged one by one
+#: Rounds and columns both grow with the width, so pieces without a split for over 512 bytes are merged one by one.
+WIDTHS = (2, 4, 8, 16, 32, 64, 128, 256, 512)
 PIECES_KEPT = 250_000
 TABLE_BITS = 20
 

@@ -32,12 +32,11 @@ class PivotIndex:
     pivots: np.ndarray
     cells: np.ndarray  # where each pivot's vectors start, and the end
     distance: np.ndarray
+    largest: float  # component, without its sign
 
 
 def build_pivots(ids: np.ndarray, matrix: np.ndarray) -> PivotIndex:
     """Index whole-number vectors; the pivots are spread over the block by id order."""
-    if np.abs(matrix).max() ** 2 * matrix.shape[1] >= EXACT_FLOAT:
-        matrix = matrix.astype(np.int64)
     squares = (matrix.astype(float) ** 2).sum(1)
     lifted = np.column_stack([matrix.astype(float), np.sqrt(squares.max() - squares)])
     pivots = lifted[np.argsort(ids)[np.linspace(0, len(ids) - 1, min(PIVOTS, len(ids))).astype(int)]]
@@ -46,7 +45,8 @@ def build_pivots(ids: np.ndarray, matrix: np.ndarray) -> PivotIndex:
     distance = to_pivots[np.arange(len(ids)), nearest]
     order = np.lexsort((distance, nearest))
     cells = np.searchsorted(nearest[order], np.arange(len(pivots) + 1))
-    return PivotIndex(ids[order], matrix[order], float(np.sqrt(squares.max())), pivots, cells, distance[order])
+    return PivotIndex(ids[order], matrix[order], float(np.sqrt(squares.max())), pivots, cells, distance[order],
+                      float(np.abs(matrix).max()))
 
 
 def search_pivots(index: PivotIndex, ids: np.ndarray, queries: np.ndarray, k: int):
@@ -55,9 +55,11 @@ def search_pivots(index: PivotIndex, ids: np.ndarray, queries: np.ndarray, k: in
     for row, (own, query) in enumerate(zip(ids, queries)):
         lifted = np.append(query, 0.0)
         to_pivot = np.sqrt(((index.pivots - lifted) ** 2).sum(1))
-        whole = query.astype(index.vectors.dtype)
+        # Products that doubles can't hold are taken in whole numbers, whichever side is large.
+        exact = np.abs(query).max() * index.largest * len(query) >= EXACT_FLOAT
+        whole = query.astype(np.int64 if exact else float)
         reach = (query ** 2).sum() + index.length ** 2
-        best = np.zeros(0, index.vectors.dtype), np.zeros(0, np.int64)
+        best = np.zeros(0, whole.dtype), np.zeros(0, np.int64)
         radius = np.inf
         gaps = []
         for a, b, d in zip(index.cells[:-1], index.cells[1:], to_pivot):
@@ -76,7 +78,7 @@ def search_pivots(index: PivotIndex, ids: np.ndarray, queries: np.ndarray, k: in
                 a, b = (max(low, left - STEP), left) if inner <= outer else (right, min(high, right + STEP))
                 left, right = (a, right) if inner <= outer else (left, b)
                 other = index.ids[a:b] != own
-                scores = np.concatenate([best[0], (index.vectors[a:b] @ whole)[other]])
+                scores = np.concatenate([best[0], (index.vectors[a:b].astype(whole.dtype, copy=False) @ whole)[other]])
                 found = np.concatenate([best[1], index.ids[a:b][other]])
                 top = np.lexsort((found, -scores))[:k]
                 best = scores[top], found[top]

@@ -16,7 +16,7 @@ def reference():
 
 def test_pieces_match_tiktoken(reference):
     pick = random.Random(2)
-    pieces = {"a" * n for n in (1, 2, 3, 7, 8, 63, 64, 65, 500)} | {"é" * 40, "日本語" * 30, "ab" * 300, "  \n\n", " " * 90}
+    pieces = {"a" * n for n in (1, 2, 3, 7, 8, 63, 64, 65, 500)} | {"é" * 40, "日本語" * 30, "ab" * 300, "  \n\n", " " * 90, "我们正在测试没有空格的长文本" * 9, "字" * 400}
     pieces |= {"".join(pick.choices("abcdeinorst", k=pick.randint(1, 90))) for _ in range(3000)}
     got = bpe.encode_pieces([*pieces], bpe.Ranks.read(bpe.default_ranks_path()))
     for piece in pieces:

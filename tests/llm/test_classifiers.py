@@ -20,6 +20,19 @@ def test_held_out_accuracy(spark, model, label, least):
     assert len(tested) > 500 and sum(tested) / len(tested) >= least
 
 
+def test_few_labels(spark):
+    folder = data_dir("sf0.001")
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    got = {r.doc_id: r.predicted for r in toxicity.scored_documents(spark, folder).collect()}
+    assert sum(got[i] for i, toxic in labels.items() if not toxic) <= 0.1 * len(labels)
+    assert sum(got.values()) < 0.3 * len(got)
+    docs = spark.createDataFrame([(i, "fine words" if i % 4 else "vile words") for i in range(40)], "doc_id long, text string")
+    for model, label in ((toxicity, "toxic"), (quality, "quality")):
+        fitted = model.train(docs, docs.selectExpr("doc_id", f"int(doc_id % 4 = 0) as {label}"))
+        unknown = model.score(spark.createDataFrame([("",), ("something else",)], "text string"), fitted).collect()
+        assert [r.score for r in unknown] == [0.25, 0.25]
+
+
 def test_pairs_of_terms_are_learned(spark):
     """Made-up texts that are toxic only where an insult meets the mention of a group."""
     pick, rows, labels = random.Random(4), [], []

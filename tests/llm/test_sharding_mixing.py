@@ -18,6 +18,18 @@ def test_jump_hash_moves_rows_only_into_the_new_shard(spark):
     assert spark.range(1).select(sharding.jump_shard(F.lit(None).cast("long"), 5)).first()[0] in range(5)
 
 
+def test_jump_hash_equals_a_plain_walk(spark):
+    """The published walk: from shard to shard by draws of the key, until it leaves the range."""
+    rows = spark.range(300).select("id", sharding.jump_shard(F.col("id"), 8).alias("shard"), F.transform(
+        F.sequence(F.lit(0), F.lit(8)), lambda i: (F.shiftrightunsigned(F.xxhash64("id", i.cast("long")), 11) + 1)
+        / F.lit(float(1 << 53))).alias("draws")).collect()
+    for r in rows:
+        at, to = -1, 0
+        while to < 8:
+            at, to = to, int((to + 1) / r.draws[to])
+        assert r.shard == at
+
+
 def test_sharded_documents(spark):
     for folder in ("sf0.001", "odd"):
         texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_dir(folder)}/documents.parquet").collect()}
@@ -93,6 +105,21 @@ def test_mixing_without_rows_and_with_clashing_columns(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_every_shard_has_nearly_the_same_mix(spark):
+    targets = {"a": 700.0, "b": 200.0, "c": 99.0, "d": 1.0}
+    rows = spark.createDataFrame([(s, 10, t) for s, t in targets.items()], "source string, source_size long, target double")
+    for r in mixing.block_quotas(rows, 100, shards=4).collect():
+        assert sum(r.shard_quotas) == r.quota and all(abs(n - targets[r.source] / 10) <= 2 for n in r.shard_quotas)
+    docs = spark.createDataFrame([(i, "word " * 10, "ab"[i % 4 == 0], 7) for i in range(8000)],
+                                 "doc_id long, text string, source string, own_blocks int").withColumn("from", F.lit("kept"))
+    got = mixing.mix_sources(docs).collect()
+    taken = Counter((shard, r.source) for r in got for shard in r.shards)
+    assert all(len(r.shards) == r.copies for r in got) and {r["from"] for r in got} == {"kept"} and got[0].own_blocks == 7
+    for source in "ab":
+        counts = [taken[i, source] for i in range(mixing.SHARDS)]
+        assert min(counts) > 0.8 * max(counts)
+
+
 def test_small_sources_are_taken_whole(spark):
     """Sources far below a block, of a few blocks, without a name and without words, beside a large one."""
     small = [(1000, "one", "b"), (1001, "one two", None), (1002, "", "empty")]
