@@ -8,18 +8,28 @@ fails or loses executors starts again from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm import bpe, learning, mixing, near_duplicates, substrings, toxicity
 from donorlens.session import materialize
 
+USED = ["doc_id", "text", "source", "n_chars"]
+
+
+def with_other_columns(step: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """``step`` over ``docs``, whose other columns are out of the way of those that it adds meanwhile."""
+    held = [c if c in USED else f"__column_{i}" for i, c in enumerate(docs.columns)]
+    return step(docs.toDF(*held)).select(held).toDF(*docs.columns)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that a model of the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = toxicity.train(docs, labels.where(~learning.held_out(F.col("doc_id"))))
-    return toxicity.score(docs, model, "toxic").where(F.col("toxic") < toxicity.THRESHOLD).drop("toxic")
+    return with_other_columns(lambda d: toxicity.score(d, model).where(F.col("score") < toxicity.THRESHOLD), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,15 +42,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document has.  A document that
     has nothing of its own stays with an empty text."""
-    kept = F.col("kept_text")
-    return substrings.drop_repeats(docs).select(*(
-        {"text": kept, "n_chars": F.length(kept).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns))
+    kept = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return with_other_columns(lambda d: substrings.drop_repeats(d).select(*(
+        kept.get(c, F.col(c)).alias(c) for c in d.columns)), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of its source asks for, none to three times."""
-    return (mixing.mix_sources(docs).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
-            .where("copy > 0").select(docs.columns))
+    return with_other_columns(lambda d: mixing.mix_sources(d).withColumn("copy", F.explode("shards")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
