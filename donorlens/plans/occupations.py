@@ -1,8 +1,8 @@
 """Occupation labelling with ordered career rules, and the reports that tune them.
 
-Reports take the rules as a table and join it with the distinct occupation texts,
-so a text is tested once however many lines have it.  Tagging every line uses one
-compiled expression instead, which needs no shuffle (see ``functions.rules``).
+Reports on the texts themselves take the rules as a table and join it with the distinct
+texts, so a text is tested once however many lines have it.  Labelling lines and totals
+uses one compiled expression instead, which needs no join (see ``functions.rules``).
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.functions.keys import donor_key
-from donorlens.functions.rules import NO_OCCUPATION, UNKNOWN, all_matches, as_rules, first_rules, matching_rules
+from donorlens.functions.rules import NO_OCCUPATION, UNKNOWN, all_matches, as_rules, first_match, first_rules, matching_rules
 from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum
-from donorlens.session import materialize
 
 TOP_OCCUPATIONS = 100
 COMMON_SHARE = 0.005
@@ -58,18 +57,24 @@ from current c join career_rules r
 """
 
 
-def career_rule_coverage(current: DataFrame, rules: DataFrame) -> DataFrame:
+def career_rule_coverage(current: DataFrame, rules) -> DataFrame:
     """Per rule: current lines it matches and lines where it is the first match."""
+    rules = as_rules(rules)
     text = F.coalesce(F.col("donor_occupation"), F.lit(NO_OCCUPATION))
-    lines = materialize(current.groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("lines")), "texts")
-    matches = materialize(matching_rules(lines, rules, "text"), "matches")
-    first = matches.groupBy("text").agg(F.min("rule_no").alias("first"))
-    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("lines"))), F.lit(0))
-    counts = matches.join(lines, "text").join(first, "text").groupBy("rule_no").agg(
-        total(F.lit(True)).alias("matched_lines"), total(F.col("rule_no") == F.col("first")).alias("deciding_lines"))
-    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    return (rules.join(counts, "rule_no", "left")
-            .select("rule_no", "token", "career", zero("matched_lines"), zero("deciding_lines")))
+    per_text = current.groupBy(text.alias("_text")).agg(F.count(F.lit(1)).alias("_lines"))
+    labelled = per_text.select(
+        "_lines", first_match(F.col("_text"), rules)["rule_no"].alias("_first"),
+        F.explode(all_matches(F.col("_text"), rules)).alias("_m"))
+    counts = labelled.groupBy(F.col("_m.rule_no").alias("rule_no")).agg(
+        F.sum("_lines").alias("matched_lines"),
+        F.sum(F.when(F.col("_first") == F.col("_m.rule_no"), F.col("_lines"))).alias("deciding_lines"))
+    spark = current.sparkSession
+    table = spark.createDataFrame([(r.rule_no, r.token, r.career) for r in rules],
+                                  "rule_no bigint, token string, career string")
+    out = table.join(counts, "rule_no", "left")
+    return out.select("rule_no", "token", "career",
+                      F.coalesce("matched_lines", F.lit(0)).cast("bigint").alias("matched_lines"),
+                      F.coalesce("deciding_lines", F.lit(0)).cast("bigint").alias("deciding_lines"))
 
 
 CAREER_RULE_COVERAGE_SQL = f"""
@@ -102,14 +107,13 @@ group by 1
 """
 
 
-def giving_by_profession(current: DataFrame, rules: DataFrame) -> DataFrame:
+def giving_by_profession(current: DataFrame, rules) -> DataFrame:
     """Giving per first-match profession of each line's occupation ('UNK' if none).
     Lines are first reduced to (occupation, donor key) totals, then labelled."""
     lines = current.withColumn("donor_id", donor_key())
     per = lines.groupBy("donor_occupation", "donor_id").agg(
         F.sum(amount()).alias("_d"), F.count(F.lit(1)).alias("_n"))
-    labelled = per.join(first_rules(current, rules), "donor_occupation", "left").withColumn(
-        "profession", F.coalesce("career", F.lit(UNKNOWN)))
+    labelled = per.withColumn("profession", first_match(F.col("donor_occupation"), as_rules(rules))["career"])
     return labelled.groupBy("profession").agg(
         money_sum(F.col("_d")).alias("dollars"), F.sum("_n").alias("gifts"),
         F.countDistinct("donor_id").alias("donors"))
