@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
-from donorlens.plans import (approx, builds, committees, forecasts, gift_checks, giving, history, linkage, model,
+from donorlens.plans import (approx, builds, committees, entities, forecasts, gift_checks, giving, history, linkage, model,
                              occupations, outreach, quality, refresh, voters)
 from donorlens.session import job_folder, materialize
 from donorlens.sources import ingest
@@ -265,6 +265,10 @@ def unclassified_occupations(spark: SparkSession, root: str) -> DataFrame:
     return occupations.unclassified_occupations(_current(spark, root), Tables(spark, root).rules)
 
 
+def suggest_occupation_careers(spark: SparkSession, root: str) -> DataFrame:
+    return occupations.suggest_occupation_careers(_current(spark, root), Tables(spark, root).rules)
+
+
 def giving_by_profession(spark: SparkSession, root: str) -> DataFrame:
     return occupations.giving_by_profession(_current(spark, root), Tables(spark, root).rules)
 
@@ -313,6 +317,12 @@ def candidate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     return quality.candidate_key_collisions(Tables(spark, root).filings)
 
 
+def extract_dollar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.extract_dollar_reconciliation(t.filings, current_lines(t.filings),
+                                                 materialize(_elections_candidates(t), "elections_candidates"), t.zip_county)
+
+
 # ------------------------------------------------------------------ voters
 def vote_history_long(spark: SparkSession, root: str) -> DataFrame:
     return voters.vote_history_long(Tables(spark, root).voters)
@@ -411,6 +421,10 @@ def donor_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return linkage.donor_entity_resolution(_current(spark, root))
 
 
+def donor_entity_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return entities.donor_entity_crosswalk(Tables(spark, root).filings)
+
+
 def fuzzy_donor_voter_linkage(spark: SparkSession, root: str) -> DataFrame:
     """Best voter per donor key (latest identity of the key) by fuzzy similarity."""
     donors_df = giving.donor_latest_attributes(Tables(spark, root).filings)
@@ -470,6 +484,10 @@ def suspected_double_reports(spark: SparkSession, root: str) -> DataFrame:
     return gift_checks.suspected_double_reports(_current(spark, root))
 
 
+def coordinated_donors(spark: SparkSession, root: str) -> DataFrame:
+    return gift_checks.coordinated_donors(_current(spark, root))
+
+
 def race_fundraising_pace(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.race_fundraising_pace(_current_contributions(spark, root))
 

@@ -14,6 +14,7 @@ from donorlens.functions.keys import donor_key
 from donorlens.functions.rules import NO_OCCUPATION, UNKNOWN, all_matches, as_rules, first_match, first_rules, matching_rules
 from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum
+from donorlens.session import materialize
 
 TOP_OCCUPATIONS = 100
 COMMON_SHARE = 0.005
@@ -107,6 +108,35 @@ group by 1
 """
 
 
+def suggest_occupation_careers(current: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each occupation text that no rule matches, the most similarly written one that a rule
+    does match, and its career; none if more than a fifth of the text would have to change.
+
+    Texts are compared as upper-case words.  Cut a text into one piece more than the changes it
+    may have: one piece is then unchanged in any similar text, and if it is piece i (from 0), at
+    most i characters away from its place.  So pieces, two to five characters long, find all
+    candidates through a join, and only those are compared in full."""
+    words = F.trim(F.regexp_replace(F.upper("donor_occupation"), r"[^\p{L}\p{Nd}]+", " "))
+    texts = materialize(current.where("donor_occupation is not null").groupBy("donor_occupation").agg(F.count(F.lit(1)).alias("lines"))
+                        .join(first_rules(current, rules), "donor_occupation", "left")
+                        .withColumn("words", words).withColumn("size", F.length("words")), "texts")
+    pieces = F.expr("""if(size < 2, array(struct(words as piece, 0 as at)), flatten(transform(sequence(2, least(5, size)), n ->
+        transform(sequence(0, size - n), p -> struct(substring(words, p + 1, n) as piece, p as at)))))""")
+    known = (texts.where("rule_no is not null").groupBy("words", "size")
+             .agg(F.min(F.struct((-F.col("lines")).alias("order"), "donor_occupation", "career")).alias("best"))
+             .select("best", F.col("words").alias("known"), F.col("size").alias("known_size"), F.inline(pieces)))
+    unknown = (texts.where("rule_no is null").select("words", "size", F.expr("size div 5").cast("int").alias("most")).distinct()
+               .withColumn("i", F.explode(F.sequence(F.lit(0), "most")))
+               .withColumn("start", F.expr("cast(i * size div (most + 1) as int)"))
+               .withColumn("piece", F.expr("substring(words, start + 1, cast((i + 1) * size div (most + 1) as int) - start)")))
+    near = (unknown.join(known, "piece").where("abs(at - start) <= i and abs(size - known_size) <= most")
+            .withColumn("distance", F.levenshtein("words", "known")).where("distance <= most")
+            .groupBy("words").agg(F.min(F.struct("distance", "best")).alias("near")))
+    return (texts.where("rule_no is null").join(near, "words", "left")
+            .select("donor_occupation", "lines", F.col("near.best.donor_occupation").alias("similar_to"),
+                    F.col("near.best.career").alias("career"), F.col("near.distance").alias("distance")))
+
+
 def giving_by_profession(current: DataFrame, rules) -> DataFrame:
     """Giving per first-match profession of each line's occupation ('UNK' if none).
     Lines are first reduced to (occupation, donor key) totals, then labelled."""

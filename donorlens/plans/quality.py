@@ -11,6 +11,7 @@ from donorlens.functions.dates import utc_date
 from donorlens.functions.cycles import report_year_text
 from donorlens.functions.money import MONEY, cents, from_cents
 from donorlens.functions.keys import candidate_key, donor_key, normalized_district, voter_key
+from donorlens.operators.giving import keyed_lines
 from donorlens.plans import builds
 from donorlens.plans.giving import amount, money_sum
 from donorlens.plans.linkage import VOTER_PARTS_SQL, _sql_key
@@ -288,3 +289,44 @@ select candidate_id, count(distinct (candidate_first_name, candidate_last_name,
 from k where candidate_id is not null group by 1
 having count(distinct (candidate_first_name, candidate_last_name, candidate_party)) >= 2
 """
+
+
+def extract_dollar_reconciliation(filings: DataFrame, current: DataFrame, elections_candidates: DataFrame,
+                                  zip_county: DataFrame) -> DataFrame:
+    """Per year, the steps that lead from the dollars given to those of the dashboard extract.
+
+    The extract repeats a line for each election it fits, each party and office its candidacy is
+    listed with, and each county of its donor's ZIP code.  Lines are summed up to what these
+    lookups depend on and then counted as often as the lookups would repeat them."""
+    total = lambda: F.coalesce(F.sum("cents"), F.lit(0)).alias("cents")
+    paid = cents(amount()).alias("cents")
+    step = lambda name, df: df.groupBy("year").agg(total()).withColumn("step", F.lit(name))
+    lines = (builds.contributions(filings, elections_candidates)
+             .select(F.col("contribution_year").alias("year"), "donor_id", "election_id", "candidate_id", paid)
+             .groupBy("year", "donor_id", "election_id", "candidate_id").agg(total()))
+    listed = (elections_candidates.select("election_id", "candidate_id", "candidate_party", "candidate_office").distinct()
+              .groupBy("election_id", "candidate_id").agg(F.count(F.lit(1)).alias("listings")))
+    counties = zip_county.groupBy(F.col("zip").cast("string").alias("donor_zip")).agg(F.count(F.lit(1)).alias("counties"))
+    homes = builds.latest_attributes(keyed_lines(filings)).select("donor_id", "donor_zip").join(counties, "donor_zip")
+    repeated = (lines.join(listed, ["election_id", "candidate_id"], "left").join(homes, "donor_id", "left")
+                .withColumn("cents", F.col("cents") * F.coalesce("listings", F.lit(1)) * F.coalesce("counties", F.lit(1))))
+    year = report_year_text().alias("year")
+    steps = (step("given", current.select(year, paid)).unionByName(step("filed", filings.select(year, paid)))
+             .unionByName(step("elections", lines)).unionByName(step("extract", repeated)))
+    of = lambda name: F.coalesce(F.sum(F.when(F.col("step") == name, F.col("cents"))), F.lit(0))
+    given, filed, elections, extract = map(of, ("given", "filed", "elections", "extract"))
+    return steps.groupBy("year").agg(
+        from_cents(given).alias("given_dollars"), from_cents(filed - given).alias("refiled_dollars"),
+        from_cents(elections - filed).alias("election_dollars"), from_cents(extract - elections).alias("lookup_dollars"),
+        from_cents(extract).alias("extract_dollars"))
+
+
+EXTRACT_DOLLAR_RECONCILIATION_SQL = f"""
+with cur as (select * from contribution_filings qualify row_number() over (partition by contribution_id order by filed_at desc) = 1),
+s as (select substring(report_year, 1, 4) as y, sum(contribution_amount) as f, 0 as g, 0 as c, 0 as e from contribution_filings group by 1
+      union all select substring(report_year, 1, 4), 0, sum(contribution_amount), 0, 0 from cur group by 1
+      union all select contribution_year, 0, 0, sum(contribution_amount), 0 from ({builds.CONTRIBUTIONS_SQL}) group by 1
+      union all select contribution_year, 0, 0, 0, sum(contribution_amount) from ({builds.CONTRIBUTION_EXTRACT_SQL}) group by 1),
+t as (select y, coalesce(sum(f), 0) as f, coalesce(sum(g), 0) as g, coalesce(sum(c), 0) as c, coalesce(sum(e), 0) as e from s group by 1)
+select y, g, f - g, c - f, e - c, e from t
+"""
