@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators.latest import current_lines
 from donorlens.plans import (approx, builds, committees, entities, forecasts, gift_checks, giving, history, linkage, model,
-                             occupations, outreach, quality, refresh, voters)
+                             occupations, outreach, publishing, quality, refresh, voters)
 from donorlens.session import job_folder, materialize
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore, files_tag, is_file
@@ -500,6 +500,20 @@ def donor_giving_forecast(spark: SparkSession, root: str) -> DataFrame:
     return store.read("donor_giving_forecast")
 
 
+def receipts_nowcast(spark: SparkSession, root: str) -> DataFrame:
+    """Store the estimates, and their error for months that are complete by now in the table receipts_nowcast_errors."""
+    store = _store(spark, "receipts_nowcast", root)
+    store.write("receipts_nowcast", forecasts.receipts_nowcast(Tables(spark, root).filings), "nowcast")
+    store.write("receipts_nowcast_errors", forecasts.nowcast_errors(store.read("receipts_nowcast")), "errors")
+    return store.read("receipts_nowcast")
+
+
+def build_public_zip_giving(spark: SparkSession, root: str) -> DataFrame:
+    """Nothing is written if the table would give away what a few donors gave."""
+    return _stored(spark, root, "public_zip_giving", publishing.public_zip_giving(
+        materialize(publishing.protected_totals(_current(spark, root)), "protected")))
+
+
 # ---------------------------------------------------------------- outreach
 def household_prospects(spark: SparkSession, root: str) -> DataFrame:
     return outreach.household_prospects(_current(spark, root), Tables(spark, root).voters)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from donorlens import compare, jobs
@@ -58,6 +59,26 @@ def test_forecasts_are_near_and_do_not_look_ahead(spark):
     assert forecasts.donor_giving_forecast(small.where("false")).count() == 0
 
 
+def test_nowcasts_are_near_and_do_not_look_ahead(spark):
+    lines = Tables(spark, data_dir("sf0.1")).filings
+    errors = forecasts.nowcast_errors(forecasts.receipts_nowcast(lines)).collect()
+    assert sum(r.estimate_error for r in errors) <= 0.6 * sum(r.reported_error for r in errors)
+    small = Tables(spark, data_dir("sf0.001")).filings
+    known = lambda df: {(r.as_of, r.month): r.estimate for r in forecasts.receipts_nowcast(df).where("as_of < '2012-01-01'").collect()}
+    cut, whole = known(small.where("filed_at < '2012-01-01'")), known(small)
+    assert cut.keys() == whole.keys() and all(abs(whole[k] - x) < 1e-6 for k, x in cut.items())
+    assert forecasts.receipts_nowcast(small.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_receipts_as_they_were_known(spark, tables):
+    root = data_dir(tables)
+    got = jobs.receipts_nowcast(spark, root)
+    assert got.where("estimate is null or isnan(estimate)").count() == 0
+    want = compare.duckdb_rows(compare.duckdb_connection(root), forecasts.RECEIPTS_SO_FAR_SQL)
+    assert not compare.diff(compare.spark_rows(got.drop("estimate")), want)
+
+
 def test_a_donor_with_most_lines_is_added_up_in_slices(spark):
     rows = spark.range(20_000).select(F.lit("a").alias("g"), F.col("id"), (F.col("id") % 7 - 3).alias("v"))
     got = running_totals(rows.repartition(8).union(spark.createDataFrame([("b", 1, 5)], rows.schema)), ["g"], [F.col("id")], "v")
