@@ -4,10 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from donorlens.operators.latest import current_lines
 from donorlens.plans import (approx, builds, committees, entities, forecasts, gift_checks, giving, history, linkage, model,
-                             occupations, outreach, publishing, quality, refresh, voters)
+                             occupations, outreach, prospects, publishing, quality, refresh, voters)
 from donorlens.session import job_folder, materialize
 from donorlens.sources import ingest
 from donorlens.sources.storage import TableStore, files_tag, is_file
@@ -515,6 +516,15 @@ def build_public_zip_giving(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- outreach
+def committee_donor_prospects(spark: SparkSession, root: str) -> DataFrame:
+    """Store the prospects, and how many of them gave in the next cycle in the table committee_donor_prospects_hits."""
+    store = _store(spark, "committee_donor_prospects", root)
+    store.write("committee_donor_prospects", prospects.committee_donor_prospects(_current(spark, root)), "prospects")
+    store.write("committee_donor_prospects_hits", store.read("committee_donor_prospects").agg(
+        F.count(F.lit(1)).alias("listed"), F.count_if("gave_next").alias("gave_next")), "hits")
+    return store.read("committee_donor_prospects")
+
+
 def household_prospects(spark: SparkSession, root: str) -> DataFrame:
     return outreach.household_prospects(_current(spark, root), Tables(spark, root).voters)
 
