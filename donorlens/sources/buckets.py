@@ -16,18 +16,24 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from donorlens.sources.storage import TableStore
 
 FINEST = 16  # bits of the hash that can tell buckets apart
 BUCKET_ROWS = 1_000_000
+TASK_ROWS = 250_000  # rows that one task sorts and writes
 
 #: combine(stored rows of the touched buckets or None, new rows) -> the rows these buckets hold from now on
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+#: settle(rows, columns): what becomes of the rows of each key.  Rows of one key are equal in ``columns``
+#: and already in one task, so windows and groups by these and the key move no rows.
+Settle = Callable[[DataFrame, list[str]], DataFrame]
 
 
 class Bucket(NamedTuple):
@@ -97,10 +103,11 @@ class KeyedTable:
         """All stored rows of the buckets that the keys of ``rows`` fall into; None if nothing was ever stored."""
         return self._stored(self._touched(rows)[0])
 
-    def merge(self, rows: DataFrame, combine: Combine, tag: str) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, tag: str, settle: Settle | None = None) -> None:
         """Put ``rows`` into the table as a version tagged ``tag``; a tag that is there already is skipped.
 
-        ``rows`` is read twice, so it must give the same rows again."""
+        ``rows`` is read twice, so it must give the same rows again.  With ``settle``, what ``combine``
+        gives is settled key by key on its way to the buckets."""
         store = self.store
         if store.has_tag(self.name, tag):
             return
@@ -109,29 +116,37 @@ class KeyedTable:
         fresh = [new for old, cells in incoming.items() for new in split(old, cells, self.bucket_rows)]
         version = f"v{time.time_ns():020d}-{tag}"
         folder = f"{store.root}/{self.name}/{version}"
-        written = self._write(merged, fresh, f"{folder}/data")
+        written, schema = self._write(merged, fresh, f"{folder}/data", settle)
         kept += [b._replace(path=f"{version}/data/__bucket={i}" if written.get(i) else None, rows=written.get(i, 0))
                  for i, b in enumerate(fresh)]
-        store.commit_buckets(folder, kept, json.dumps(merged.schema.jsonValue()))
+        store.commit_buckets(folder, kept, json.dumps(schema.jsonValue()))
 
-    def _write(self, merged: DataFrame, fresh: list[Bucket], folder: str) -> dict[int, int]:
-        """Write each bucket's rows to a folder of its own and return how many there are."""
+    def _write(self, merged: DataFrame, fresh: list[Bucket], folder: str,
+               settle: Settle | None) -> tuple[dict[int, int], StructType]:
+        """Write each bucket's rows to a folder of its own; return how many there are, and their columns.
+
+        A task gets a slice of one bucket, so what it sorts does not grow with the table."""
+        settled, settle = settle is not None, settle or (lambda rows, columns: rows)
         if not fresh:
-            return {}
+            return {}, settle(merged, []).schema
         spark, deepest = merged.sparkSession, max(b.depth for b in fresh)
-        slices = [1 + 2 * b.rows // self.bucket_rows if b.rows > self.bucket_rows else 1 for b in fresh]
+        slices = [1 + b.rows // min(TASK_ROWS, self.bucket_rows) for b in fresh]
+        starts = [0, *accumulate(slices)]
         if len(fresh) == 1:
-            placed = merged.withColumn("__bucket", F.lit(0)).withColumn("__slices", F.lit(slices[0]))
+            placed = merged.select("*", F.lit(0).alias("__bucket"), F.lit(0).alias("__start"), F.lit(slices[0]).alias("__slices"))
         else:
             directory = spark.createDataFrame(
-                [((b.prefix << (deepest - b.depth)) + i, number, slices[number]) for number, b in enumerate(fresh)
-                 for i in range(1 << (deepest - b.depth))], "__slot int, __bucket int, __slices int")
+                [((b.prefix << (deepest - b.depth)) + i, number, starts[number], slices[number]) for number, b in enumerate(fresh)
+                 for i in range(1 << (deepest - b.depth))], "__slot int, __bucket int, __start int, __slices int")
             placed = (merged.withColumn("__slot", F.shiftright(self._cell(), FINEST - deepest))
                       .join(F.broadcast(directory), "__slot").drop("__slot"))  # 2 ** FINEST rows at most
-        slice_ = F.pmod(F.xxhash64(*(c for c, kind in merged.dtypes if not kind.startswith("map"))), "__slices")
-        (placed.withColumn("__slices", slice_).repartition(sum(slices), "__bucket", "__slices").drop("__slices")
-         .write.partitionBy("__bucket").parquet(folder))
+        told_apart = self.keys if settled else [c for c, kind in merged.dtypes if not kind.startswith("map")]
+        task = (F.col("__start") + F.pmod(F.xxhash64(*told_apart), "__slices")).cast("int")
+        placed = placed.withColumn("__task", task).drop("__start", "__slices")
+        rows = settle(placed.repartition(starts[-1], "__task"), ["__bucket", "__task"]).drop("__task")
+        rows.write.partitionBy("__bucket").parquet(folder)
+        schema = rows.drop("__bucket").schema
         if not self.store.folders(folder):
-            return {}
+            return {}, schema
         counts = spark.read.parquet(folder).groupBy("__bucket").count().collect()  # a row for each bucket
-        return {r["__bucket"]: r["count"] for r in counts}
+        return {r["__bucket"]: r["count"] for r in counts}, schema

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from donorlens.sources import buckets
 from donorlens.sources.buckets import FINEST, Bucket, KeyedTable, append_rows, replace_rows, split
 from donorlens.sources.storage import TableStore
 
@@ -80,3 +81,11 @@ def test_versions_that_nothing_refers_to_are_listed(spark, scratch):
         t.merge(numbers(spark, 0, 10, str(i)), replace_rows("id"), f"v{i}")
     assert len(t.store.replaced_versions("t")) == 2
     assert t.store.read("t").count() == 10
+
+
+def test_a_large_bucket_is_written_by_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_ROWS", 100)
+    t = table(spark, scratch, 10_000)
+    t.merge(numbers(spark, 0, 3000, "x"), replace_rows("id"), "first")
+    sizes = [r["count"] for r in t.store.read("t").groupBy(F.input_file_name()).count().collect()]
+    assert len(t.buckets()) == 1 and sum(sizes) == 3000 and max(sizes) <= 1000
