@@ -3,6 +3,8 @@ training table that only knows what was filed before each election cycle."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,23 @@ HISTORY = "contribution_history"
 MODEL_CYCLES = CYCLES[1:]
 
 
+def filed_lines(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The lines behind the versions in ``stored``, and more ``lines``."""
+    return lines if stored is None else stored.drop("version", "valid_to", "is_current").unionByName(lines)
+
+
+def number_versions(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each version once, with version (1, 2, ... by filed_at), valid_to (when the next was filed) and
+    is_current.  Lines of one contribution are equal in the columns ``within``."""
+    by_time = Window.partitionBy(*within, "contribution_id").orderBy("filed_at")
+    return (distinct_lines(lines, within).withColumn("version", F.row_number().over(by_time))
+            .withColumn("valid_to", F.lead("filed_at").over(by_time)).withColumn("is_current", F.col("valid_to").isNull()))
+
+
 def merge_versions(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Versions of the contributions in ``stored`` with more ``lines``, which may have been filed
-    before, between or after those.  Each has version (1, 2, ... by filed_at), valid_to (when the
-    next was filed) and is_current."""
-    if stored is not None:
-        lines = stored.drop("version", "valid_to", "is_current").unionByName(lines)
-    by_time = Window.partitionBy("contribution_id").orderBy("filed_at")
-    return (distinct_lines(lines).withColumn("version", F.row_number().over(by_time))
-            .withColumn("valid_to", F.lead("filed_at").over(by_time)).withColumn("is_current", F.col("valid_to").isNull()))
+    before, between or after those."""
+    return number_versions(filed_lines(stored, lines))
 
 
 def known_at(history: DataFrame, moment) -> DataFrame:

@@ -9,6 +9,8 @@ from donorlens import compare, jobs
 from donorlens.operators.latest import current_lines
 from donorlens.operators.ranking import running_totals
 from donorlens.plans import forecasts, gift_checks, history, outreach, refresh
+from donorlens.sources import buckets
+from donorlens.sources.buckets import KeyedTable
 from donorlens.sources.storage import TableStore
 from donorlens.sources.tables import Tables
 from tests.conftest import data_dir
@@ -131,3 +133,20 @@ def test_voter_scores_rank_and_are_calibrated(spark):
     assert scores.count() == people.count() and 0.1 < len(held) / people.count() < 0.5
     alone, none = outreach.likely_voter_scores(voters(spark, [voter(), voter(SOS_VOTERID="OH2", DATE_OF_BIRTH=None)]))
     assert none is None and all(0 <= r.score <= 1 for r in alone.collect())
+
+
+@pytest.mark.parametrize("merge", [history.merge_versions])
+def test_a_merge_moves_each_line_once(spark, scratch, monkeypatch, merge):
+    """Lines go to their bucket and are settled there, without another shuffle by contribution."""
+    lines = filings(spark, [filing(contribution_id=i % 7, filed_at=dt.datetime(2018, 1, 1 + i % 20)) for i in range(40)])
+    monkeypatch.setattr(buckets, "TASK_ROWS", 10)
+    key, combine, settle = refresh.IN_BUCKETS[merge]
+    plans = []
+
+    def settled(rows, within):
+        out = settle(rows, within)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    KeyedTable(TableStore(spark, scratch), "t", key).merge(lines, combine, "a", settled)
+    assert plans[0].count("Exchange hashpartitioning") == 1
