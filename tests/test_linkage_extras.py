@@ -10,6 +10,7 @@ from donorlens.functions.keys import RECIPES, donor_key
 from donorlens.operators import components
 from donorlens.operators.latest import current_lines
 from donorlens.plans import approx, builds, linkage, model
+from donorlens.session import dealt_by
 from donorlens.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.rows import filing, filings, voter, voters
@@ -159,3 +160,7 @@ def test_top_occupations_list_every_common_text(spark):
     lines = [(f" job {i}",) for i in range(199) for _ in range(100)] + [(f"rare {i}",) for i in range(50)]
     got = approx_top_occupations(spark.createDataFrame(lines, "donor_occupation string")).collect()
     assert {r.occupation: r.lines_estimate for r in got} == {f"JOB {i}": 100 for i in range(199)}
+
+
+def test_rows_are_dealt_over_more_tasks_as_they_grow(spark):
+    assert [dealt_by(spark.range(n), "id", rows=100).rdd.getNumPartitions() for n in (0, 99, 1000)] == [1, 1, 11]
