@@ -135,7 +135,7 @@ def test_voter_scores_rank_and_are_calibrated(spark):
     assert none is None and all(0 <= r.score <= 1 for r in alone.collect())
 
 
-@pytest.mark.parametrize("merge", [history.merge_versions])
+@pytest.mark.parametrize("merge", [history.merge_versions, refresh.merge_filings])
 def test_a_merge_moves_each_line_once(spark, scratch, monkeypatch, merge):
     """Lines go to their bucket and are settled there, without another shuffle by contribution."""
     lines = filings(spark, [filing(contribution_id=i % 7, filed_at=dt.datetime(2018, 1, 1 + i % 20)) for i in range(40)])
