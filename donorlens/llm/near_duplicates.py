@@ -45,6 +45,7 @@ TURNS = 10  # hashes to try; after the last one, all blocks count
 TURN_SEEDS = series(7, TURNS)
 PAIRS_AT_ONCE = 200
 SHINGLES_A_BLOCK, COLUMNS = 150_000, 4096
+BLOCKS_A_STRIP = 8  # a task compares two strips at a time
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
@@ -147,6 +148,18 @@ def _compare_blocks(x: tuple, y: tuple, percent: int) -> np.ndarray:
     return np.unique(np.stack([groups_x[i], groups_y[j]], 1), axis=0)
 
 
+def _facing_strips(blocks: DataFrame, percent: int) -> DataFrame:
+    """(hood, x, y, block, low, high, packed): the ``blocks`` of every two strips x <= y of a hood that can hold
+    similar sets.  Blocks are in order of size, so a strip only faces those that follow it closely."""
+    strip = F.floor(F.col("block") / BLOCKS_A_STRIP)
+    strips = blocks.groupBy("hood", strip.alias("strip")).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    x, y = (strips.select("hood", F.col("strip").alias(c), F.col("low").alias(f"low_{c}"), F.col("high").alias(f"high_{c}"))
+            for c in "xy")
+    facing = (x.join(y, "hood").where((F.col("x") <= F.col("y")) & (100 * F.col("high_x") >= percent * F.col("low_y")))
+              .select("hood", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("strip")))
+    return blocks.withColumn("strip", strip).join(facing, ["hood", "strip"]).drop("strip")
+
+
 def _links_between(open_: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): all links between different groups among the documents of each key,
     as pairs of groups.  ``open_`` has key, doc_id and component."""
@@ -168,17 +181,18 @@ def _links_between(open_: DataFrame, sets: DataFrame, docs: DataFrame, words: in
         return pd.DataFrame({"hood": part["hood"].iloc[:1], "block": part["block"].iloc[:1], "low": [sizes.min()],
                              "high": [sizes.max()], "packed": [pickle.dumps(packed)]})
 
-    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for x, y in zip(part["packed"], part["other"]):
-                yield pd.DataFrame(_compare_blocks(pickle.loads(x), pickle.loads(y), percent), columns=["a", "b"])
+    def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("block")
+        strip, sides = part["block"] // BLOCKS_A_STRIP, [*map(pickle.loads, part["packed"])]
+        at_x, at_y = (np.flatnonzero(strip == n) for n in key[1:])
+        low, high = part["low"].to_numpy(), part["high"].to_numpy()
+        found = [_compare_blocks(sides[i], sides[j], percent) for i in at_x for j in at_y
+                 if i <= j and 100 * high[i] >= percent * low[j]]
+        return pd.DataFrame(np.concatenate([np.zeros((0, 2), np.int64), *found]), columns=["a", "b"]).drop_duplicates()
 
     blocks = materialize(members.join(docs.select("doc_id", "text"), "doc_id").groupBy("hood", "block").applyInPandas(
         pack, "hood long, block long, low long, high long, packed binary"), "blocks")
-    other = blocks.select("hood", *(F.col(c).alias(f"{c}_2") for c in ("block", "low")), F.col("packed").alias("other"))
-    return (blocks.join(other, "hood").where((F.col("block") <= F.col("block_2"))
-                                             & (100 * F.col("high") >= percent * F.col("low_2")))
-            .select("packed", "other").mapInPandas(compare, "a long, b long"))
+    return _facing_strips(blocks, percent).groupBy("hood", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -84,3 +84,28 @@ def test_similar_sets_always_share_a_block():
             changed = np.sort(np.concatenate([pick.permutation(whole)[drop:],
                                               pick.integers(0, 2**64, drop, dtype=np.uint64)]))
             assert len(np.intersect1d(bands.keys(whole), bands.keys(changed)))
+
+
+def test_no_task_holds_a_whole_neighbourhood(spark):
+    """Blocks of a large neighbourhood meet two strips at a time, every two of like sizes once."""
+    rows = [(1, i, 100 + 2 * i, 101 + 2 * i, b"") for i in range(100)] + [(2, 0, 5, 9, b"")]
+    blocks = spark.createDataFrame(rows, "hood long, block long, low long, high long, packed binary")
+    tasks = {}
+    for r in near_duplicates._facing_strips(blocks, 80).collect():
+        tasks.setdefault((r.hood, r.x, r.y), []).append(r.block)
+    strip = near_duplicates.BLOCKS_A_STRIP
+    assert max(map(len, tasks.values())) <= 2 * strip and all(len(set(t)) == len(t) for t in tasks.values())
+    for i, j in ((i, j) for i in range(100) for j in range(i, 100) if 100 * (101 + 2 * i) >= 80 * (100 + 2 * j)):
+        assert {i, j} <= set(tasks[1, i // strip, j // strip])
+    assert tasks[2, 0, 0] == [0] and (1, 0, 12) not in tasks
+
+
+def test_neighbourhoods_of_many_blocks_match_brute_force(spark, monkeypatch):
+    """Made-up texts that share a common passage, and are compared in blocks of a few texts."""
+    monkeypatch.setattr(near_duplicates, "SHINGLES_A_BLOCK", 120)
+    pick = random.Random(3)
+    common, rows = [f"c{i}" for i in range(30)], []
+    for i in range(60):
+        own = [f"w{pick.randint(0, 10**6)}" for _ in range(pick.randint(8, 20))]
+        rows += [(3 * i, " ".join(common + own)), (3 * i + 1, " ".join([*common, *own[:-2], "x"]))]
+    check(spark, rows, 4, 85)
