@@ -1,8 +1,10 @@
 """Entity ids over the years, careers of similarly written occupations, and donors who give in step."""
 
 import datetime as dt
+import random
 import re
 
+import pandas as pd
 import pytest
 
 from donorlens import jobs
@@ -110,3 +112,20 @@ def test_donors_in_step_on_busy_days(spark):
     got = [tuple(r) for r in gift_checks.coordinated_donors(filings(spark, rows)).collect()]
     assert [(r[0][:3], r[1][:3], *r[2:4], float(r[4]), r[7]) for r in got] == [("ANN", "BOB", 3, 2, 60.0, 1.0)]
     assert gift_checks.coordinated_donors(filings(spark, rows), 2).count() == 202 * 201 // 2
+
+
+def test_donors_in_step_are_found_across_blocks(spark, monkeypatch):
+    """Made-up gifts of many donors on few days, with donors dealt into many blocks and pairs named a few at a time."""
+    pick = random.Random(2)
+    days = {f"{i:03}": {(pick.choice("CD"), pick.randint(1, 9)) for _ in range(pick.randint(1, 7))} for i in range(80)}
+    rows = [filing(donor_first_name=n, committee_name=c, contribution_date=dt.date(2018, 1, day)) for n, d in days.items() for c, day in d]
+    lines = filings(spark, [{**r, "contribution_id": i} for i, r in enumerate(rows)])
+    want = {(a, b): len(days[a] & days[b]) for a in days for b in days if a < b and len(days[a] & days[b]) >= 3}
+    monkeypatch.setattr(gift_checks, "BLOCK_GIFTS", 60)
+    got = gift_checks.coordinated_donors(lines).collect()
+    assert {(r.donor_a[:3], r.donor_b[:3]): r.occasions for r in got} == want and len(got) == len(want) > 50
+    part = pd.DataFrame([(int(n), 0, ord(c), day, 1) for n, d in days.items() for c, day in d],
+                        columns=["donor", "block", "committee", "day", "cents"])
+    monkeypatch.setattr(gift_checks, "PAIRS_AT_ONCE", 50)
+    found = gift_checks._pairs_in_step(part, 0, 0, 3)
+    assert {(f"{x:03}", f"{y:03}"): n for x, y, n in found[["x", "y", "occasions"]].to_numpy()} == want
