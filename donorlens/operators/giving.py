@@ -109,6 +109,19 @@ def null_cycles() -> Column:
     return _cycles_array(none, none)
 
 
+def counted_twice(again: DataFrame) -> DataFrame:
+    """(donor_id, cycles) that takes away the donations in ``again``, distinct rows of (donor_id, _cycle, ...)."""
+    n = {c: -F.sum(F.when(F.col("_cycle") == c, F.lit(1))) for c in CYCLES}
+    return again.groupBy("donor_id").agg(_cycles_array({c: F.lit(None) for c in CYCLES}, n).alias("cycles"))
+
+
+def summed_cycles() -> Column:
+    """The cycles arrays of several rows added up, cycle by cycle."""
+    entry = {c: F.col("cycles")[i] for i, c in enumerate(CYCLES)}
+    return _cycles_array({c: F.sum(e["dollars_donated"]) for c, e in entry.items()},
+                         {c: F.sum(e["donations_made"]) for c, e in entry.items()})
+
+
 def category_breakdown(filings: DataFrame, recipe: str = "standard") -> DataFrame:
     """Lifetime totals and party/office buckets per donor key, NULL key included."""
     amount, lines = F.col("_cents"), keyed_lines(filings, recipe)

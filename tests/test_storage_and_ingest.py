@@ -128,6 +128,31 @@ def test_incremental_refresh_only_touches_batch_keys(spark, scratch):
     assert second["BOBWALK43004C12"].total_dollars_all_time > first["BOBWALK43004C12"].total_dollars_all_time
 
 
+def test_incremental_refresh_counts_refiled_gifts_once_and_keeps_the_latest_identity(spark, scratch):
+    r = rules(spark, [(1, "NURSE", "Medical")])
+    early, late = dt.datetime(2018, 6, 1), dt.datetime(2019, 6, 1)
+    batches = [
+        [filing(contribution_id=5, report_year="2018 B", donor_occupation="NURSE", filed_at=early), filing(contribution_id=6, filed_at=early)],
+        [filing(contribution_id=5, report_year="2018 A", donor_occupation="CLERK", filed_at=late),
+         filing(contribution_id=7, report_year=None, filed_at=late)],
+        [filing(contribution_id=5, report_year="2017 A", filed_at=late), filing(contribution_id=5, report_year="2018 B", filed_at=late)]]
+    refresher, received = refresh.DonorRefresher(TableStore(spark, scratch), r), []
+    for number, batch in enumerate(batches):
+        received += batch
+        for _ in range(2):  # a batch that comes again changes nothing
+            out = refresher.apply(str(number), filings(spark, batch))
+        full = builds.donors(builds.donor_profile(filings(spark, received)), r)
+        assert compare.spark_rows(out) == compare.spark_rows(full)
+
+
+def test_a_new_batch_does_not_rewrite_what_is_kept_of_earlier_lines(spark, scratch):
+    refresher = refresh.DonorRefresher(TableStore(spark, scratch), rules(spark, [(1, "NURSE", "Medical")]))
+    refresher.apply("1", filings(spark, [filing(contribution_id=i) for i in range(50)]))
+    refresher.apply("2", filings(spark, [filing(contribution_id=99)]))
+    parts = refresher.store.part_paths(refresher.LINES)
+    assert sorted(spark.read.parquet(p).count() for p in parts) == [1, 50]
+
+
 def test_refresh_all_tables_resumes(spark, scratch):
     root = data_dir("sf0.001")
     store = TableStore(spark, scratch)
