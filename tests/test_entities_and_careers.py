@@ -129,3 +129,14 @@ def test_donors_in_step_are_found_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(gift_checks, "PAIRS_AT_ONCE", 50)
     found = gift_checks._pairs_in_step(part, 0, 0, 3)
     assert {(f"{x:03}", f"{y:03}"): n for x, y, n in found[["x", "y", "occasions"]].to_numpy()} == want
+
+
+def test_key_texts_are_kept_once_for_all_years(spark):
+    rows = [filing(contribution_id=i, filed_at=dt.datetime(year, 1, 1)) for i, year in ((1, 2012), (2, 2014))]
+    rows += [filing(contribution_id=2, donor_zip="43005", filed_at=dt.datetime(2020, 1, 1))]
+    sets = entities.key_sets(entities.yearly_versions(filings(spark, rows))).localCheckpoint()
+    assert sets.count() == 2
+    years = entities.yearly_sets(sets)
+    assert not [c for c, kind in years.dtypes if "string" in kind]
+    assert sorted(tuple(r)[1:] for r in years.collect()) == sorted(
+        [(y, 1, (y > 2012) + (2014 < y < 2020)) for y in range(2012, 2021)] + [(2020, 2, 0)])
