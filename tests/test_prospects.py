@@ -51,3 +51,17 @@ def test_donors_of_like_committees_come_first(spark):
     lines = filings(spark, [{**r, "contribution_id": i} for i, r in enumerate(rows)])
     got = prospects.committee_donor_prospects(lines).collect()
     assert len(got) == 1600 and all(r.committee_name[0] == r.donor_id[3] for r in got if r.standing <= 20)
+
+
+def test_current_lines_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def watched(name):
+        seen.add(1)
+        return name
+
+    lines = filings(spark, [filing(contribution_id=i, donor_last_name=f"L{i % 7}", committee_name=f"C{i % 3}",
+                                   report_year=str(2012 + i % 9)) for i in range(60)])
+    prospects.committee_donor_prospects(lines.withColumn("committee_name", watched("committee_name"))).collect()
+    assert seen.value == 60
