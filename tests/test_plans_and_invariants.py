@@ -73,3 +73,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_lines_are_not_sorted_by_candidacy(spark):
+    """All lines of a campaign share a candidacy, so such a sort would need memory for all of them in one task."""
+    t = Tables(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        candidacies = builds.elections_candidates(t.filings, builds.elections(t.calendar)).localCheckpoint()
+        text = plan_text(builds.contributions(t.filings, candidacies))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "Sort" not in text
