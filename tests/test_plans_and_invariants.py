@@ -9,6 +9,7 @@ from donorlens import compare, jobs
 from donorlens.plans import builds, linkage
 from donorlens.sources.tables import Tables
 from tests.conftest import data_dir
+from tests.rows import voter, voters
 
 SLOW_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
                   "PythonUDF")
@@ -44,6 +45,14 @@ def test_donor_build_has_at_most_two_joins(spark):
     assert len(re.findall(r"Join ", text)) <= 2
 
 
+def test_picking_one_voter_per_key_sorts_the_voter_file_once(spark):
+    base = [voter(SOS_VOTERID="3", LAST_NAME="WALKERS"), voter(SOS_VOTERID="2"), voter(SOS_VOTERID="1"),
+            voter(SOS_VOTERID="1"), voter(SOS_VOTERID="4", DATE_OF_BIRTH=None), voter(SOS_VOTERID="5", FIRST_NAME="BOB")]
+    kept = builds.one_voter_per_key(builds.voterfiles(voters(spark, base)))
+    assert sorted(r.SOS_VOTERID for r in kept.collect()) == ["1", "5"]
+    assert len(re.findall(r"\bSort \[", plan_text(kept).split("Initial Plan")[-1])) == 1
+
+
 def test_table_invariants(spark):
     t = Tables(spark, data_dir("odd"))
     profile = builds.donor_profile(t.filings)
